@@ -1,10 +1,11 @@
-"""Global ranking without pulling all rows into one task.
+"""Global ranks and running totals without pulling all rows into one task.
 
-``row_number()`` over an unpartitioned window moves every row into a single
-partition.  ``global_rank`` instead range-partitions by the sort key, numbers
-rows inside each partition, and adds the row count of all earlier partitions
-(one small row per partition, broadcast back).  The order must be total
-(append a unique column) so that ranks are repeatable.
+A window with no ``partitionBy`` (or one partitioned by a two-valued label)
+moves every row into one or two tasks.  Here the frame is range-partitioned
+by the sort key, totals run inside each partition, and each partition adds
+the total of all earlier partitions (one small row per partition, broadcast
+back).  The order must be total (end with a unique column) for repeatable
+ranks.
 """
 
 from __future__ import annotations
@@ -13,20 +14,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
-    """``df`` plus a 1-based rank column following ``order`` across the whole frame."""
+def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column],
+                   partitions: int | None = None) -> DataFrame:
+    """``df`` plus, per name, the sum of its value over all rows up to and including this one in ``order``."""
     spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    tagged = spread.withColumn("_part", F.spark_partition_id())
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    ranked = local.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
-        "_part", "_local", "_offset")
+    tmp = {name: "_v_" + name for name in values}
+    tagged = spread.withColumns({"_part": F.spark_partition_id(), **{tmp[n]: v for n, v in values.items()}})
+    frame = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumns({"_l_" + n: F.sum(tmp[n]).over(frame) for n in values})
+    sizes = tagged.groupBy("_part").agg(*[F.sum(tmp[n]).alias("_n_" + n) for n in values])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", *[F.coalesce(F.sum("_n_" + n).over(before), F.lit(0)).alias("_o_" + n)
+                                      for n in values])
+    out = local.join(F.broadcast(offsets), "_part")
+    out = out.withColumns({n: F.col("_o_" + n) + F.col("_l_" + n) for n in values})
+    return out.drop("_part", *tmp.values(), *["_l_" + n for n in values], *["_o_" + n for n in values])
+
+
+def running_total(df: DataFrame, order: list[Column], value: Column, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``name`` = sum of ``value`` over all rows up to and including this one in ``order``."""
+    return running_totals(df, order, {name: value}, partitions)
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """``df`` plus a 1-based rank following ``order`` across the whole frame."""
+    out = running_total(df, order, F.lit(1).cast("bigint"), name, partitions)
+    return out.withColumn(name, F.col(name).cast("bigint"))

@@ -1,0 +1,19 @@
+"""Query functions: each takes ``(spark, base_dir)`` and returns a DataFrame.
+
+Beside them, ``<query>.sql`` files restate in plain DuckDB SQL what some of
+the queries return, over the raw tables registered as views under their own
+names.  The tests run both and compare; they are checks, not the implementation.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_statements() -> dict[str, str]:
+    """Map of query name to its SQL restatement."""
+    out = {}
+    for f in sorted(resources.files(__name__).iterdir()):
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text()
+    return out
