@@ -36,6 +36,18 @@ HIGHLY_SIMILAR_THRESHOLD = 0.24
 SIMILAR_REASONS = ["similar_to_known_scam_template", "highly_similar_to_known_scam_template"]
 
 
+def substring_at(s: Column, n: int):
+    """One-argument function i -> substring of ``s`` of length ``n`` at 1-based position i.
+
+    (A two-argument Python lambda would be called with the element index.)
+    """
+
+    def at(i: Column) -> Column:
+        return s.substr(i, F.lit(n))
+
+    return at
+
+
 def char_wb_ngrams(normalized: Column) -> Column:
     """Word-bounded character n-grams (3..5) of a blank-separated text, with repetition.
 
@@ -49,7 +61,7 @@ def char_wb_ngrams(normalized: Column) -> Column:
         p = F.concat(F.lit(" "), w, F.lit(" "))
         size = F.length(p)
         parts = [
-            F.when(size > n, F.transform(F.sequence(F.lit(1), size - n + 1), lambda i, n=n: p.substr(i, F.lit(n))))
+            F.when(size > n, F.transform(F.sequence(F.lit(1), size - n + 1), substring_at(p, n)))
             .otherwise(F.array().cast("array<string>"))
             for n in NGRAM_SIZES
         ]
