@@ -1,6 +1,7 @@
 """DuckDB restatements of the detection queries (see ``modsift.plans.detection``)."""
 
 from modsift.plans.sql_parts import GUILD_CONFIG_CTE, MESSAGES, SETTINGS_CTE, blank, level, screened_cte, strip
+from modsift.plans.templates_sql import TEMPLATE_MATCH_SQL
 
 
 def _decision(s: str, p: str, r: str) -> str:
@@ -266,3 +267,49 @@ SELECT report_id, message_id, reject_reason IS NULL AS accepted, reject_reason,
 FROM report_checks
 """
 
+
+
+def _templates_detect_sql() -> str:
+    """Detection with the template tier: the literal template match joined in for gated messages."""
+    base = detect_sql()
+    return base + f""",
+tm AS ({TEMPLATE_MATCH_SQL}),
+tiered AS (
+  SELECT dd.* EXCLUDE (dec, embedding_called, embedding_similarity, embedding_category, embedding_skip_reason,
+                       classifier_skip_reason, score, level, score_reasons),
+    dd.state = 'scored' AND dd.score < dd.hi AS gated,
+    dd.score AS score0, dd.level AS level0, dd.score_reasons AS reasons0, dd.embedding_skip_reason AS eskip0,
+    tm.max_similarity AS sim, tm.matched_category AS cat
+  FROM detections dd LEFT JOIN tm USING (message_id)
+),
+boosted AS (
+  SELECT *,
+    CASE WHEN gated THEN score0 + CASE WHEN round(sim, 6) >= 0.24 THEN 5 WHEN round(sim, 6) >= 0.18 THEN 3 ELSE 0 END
+         ELSE score0 END AS score,
+    CASE WHEN gated THEN (reasons0 || CASE WHEN round(sim, 6) >= 0.24
+           THEN ['similar_to_known_scam_template', 'highly_similar_to_known_scam_template']
+           WHEN round(sim, 6) >= 0.18 THEN ['similar_to_known_scam_template'] ELSE []::VARCHAR[] END)
+         ELSE reasons0 END AS score_reasons
+  FROM tiered
+),
+leveled AS (
+  SELECT *, CASE WHEN state = 'scored' THEN {level('score')} END AS level,
+    gated AS embedding_called,
+    CASE WHEN gated THEN coalesce(sim, 0.0) END AS embedding_similarity,
+    CASE WHEN gated THEN cat END AS embedding_category,
+    CASE WHEN gated THEN NULL ELSE eskip0 END AS embedding_skip_reason
+  FROM boosted
+),
+final AS (
+  SELECT *,
+    CASE WHEN state <> 'scored' THEN skip WHEN score >= hi THEN level || '_rule_score'
+         ELSE 'classifier_unavailable' END AS classifier_skip_reason,
+    {_decision('coalesce(score, 0)', 'classifier_probability', 'report_count')} AS dec
+  FROM leveled
+)
+SELECT {COLUMNS.replace('action, reason, band', 'dec.action AS action, dec.reason AS reason, dec.band AS band')}
+FROM final
+"""
+
+
+DETECT_WITH_TEMPLATES_SQL = _templates_detect_sql()

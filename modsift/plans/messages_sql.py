@@ -55,3 +55,10 @@ WITH {screened_cte()}
 SELECT message_id, rule_score_value AS score, {level('rule_score_value')} AS level, rule_reasons AS reasons
 FROM scored WHERE eligible AND len(signals) > 0
 """
+
+INGEST_CHAT_MESSAGES_SQL = f"""
+SELECT message_id, guild_id, channel_id, author_id, author_is_bot, content, mentions_everyone, created_at,
+  received_at, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS created_date
+FROM ({MESSAGES})
+WHERE message_id IS NOT NULL AND channel_id IS NOT NULL AND author_id IS NOT NULL AND created_at IS NOT NULL
+"""
