@@ -11,7 +11,7 @@ from __future__ import annotations
 import importlib
 
 SQL_MODULES = ["messages_sql", "config_sql", "detection_sql", "feedback_sql", "dataset_sql", "evaluation_sql",
-               "templates_sql"]
+               "templates_sql", "streams_sql"]
 
 
 def oracle_statements() -> dict[str, str]:

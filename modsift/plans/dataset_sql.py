@@ -5,6 +5,7 @@ queries whose result is fully determined by the data are restated; sizes of
 the split are (they follow from the class counts alone).
 """
 
+from modsift.plans.feedback_sql import EVENTS_CTE
 from modsift.plans.sql_parts import WS, blank, strip
 
 LABEL = f"""CASE WHEN lower({strip('lable')}) IN ('1','true','yes','y','scam','phishing','phish','malicious') THEN 1
@@ -115,3 +116,19 @@ grams AS (
 )
 SELECT row_id, gram, count(*) AS count FROM grams GROUP BY row_id, gram
 """
+
+FEEDBACK_AUGMENTED_DATASET_SQL = f"""
+WITH {PREP_CTE}, {EVENTS_CTE},
+rows_in AS (
+  SELECT 'corpus' AS source, row_id AS origin_id, text, label, 0 AS source_rank FROM cleaned
+  UNION ALL
+  SELECT 'feedback', id, text, label, 1 FROM records
+  WHERE label_source = 'moderator_confirmed' AND review_status = 'confirmed' AND label IS NOT NULL
+),
+keyed AS (
+  SELECT *, trim(regexp_replace(lower(coalesce(text, '')), '{WS}+', ' ', 'g')) AS key FROM rows_in
+  WHERE NOT {blank('text')}
+)
+SELECT source, origin_id, text, label FROM keyed
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY source_rank, origin_id) = 1
+"""

@@ -9,7 +9,7 @@ import pytest
 from modsift.plans import oracle_statements
 from tests.compare import diff, duck, duck_rows, spark_rows
 
-PLAN_MODULES = ["messages", "config", "detection", "feedback", "dataset", "evaluation", "templates", "ingest"]
+PLAN_MODULES = ["messages", "config", "detection", "feedback", "dataset", "evaluation", "templates", "ingest", "streams"]
 
 
 def _query(name):
