@@ -89,8 +89,8 @@ def truncate_with_ellipsis(c: Column, limit: int) -> Column:
 
 def word_count(raw: Column) -> Column:
     """Pieces of the text split on whitespace runs, empty pieces ignored."""
-    pieces = F.split(F.coalesce(raw, F.lit("")), "(?U)" + WS + "+")
-    return F.size(F.filter(pieces, lambda p: p != F.lit(""))).cast("int")
+    stripped = strip_ws(F.coalesce(raw, F.lit("")))
+    return F.when(stripped == "", F.lit(0)).otherwise(F.size(F.split(stripped, "(?U)" + WS + "+"))).cast("int")
 
 
 # Label fragments upper-cased after title-casing (Dm, Id, Ml, Url).
@@ -117,3 +117,20 @@ def humanize_label(c: Column) -> Column:
     for old, new in HUMANIZE_UPPER:
         t = F.replace(t, F.lit(old), F.lit(new))
     return t
+
+
+# Separator for building name lists; never part of a reason or normalised phrase.
+LIST_SEPARATOR = "\u0001"
+
+
+def names_where(pairs: list[tuple[Column, str | Column]]) -> Column:
+    """Array of the names whose condition holds, in the given order.
+
+    Built with ``concat_ws`` (which skips nulls) and ``split``, both of which
+    stay in whole-stage codegen; ``filter``/``array_compact`` would not.
+    """
+    if not pairs:
+        return F.array().cast("array<string>")
+    parts = [F.when(cond, name if isinstance(name, Column) else F.lit(name)) for cond, name in pairs]
+    joined = F.concat_ws(LIST_SEPARATOR, *parts)
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, LIST_SEPARATOR))

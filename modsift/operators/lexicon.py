@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modsift.functions.text import names_where
+
 # Categories the rule signals read, in signal order.
 CATEGORIES = [
     "keyword",
@@ -62,8 +64,7 @@ class Lexicon:
     def matched(self, normalized: Column, category: str) -> Column:
         """Distinct matched phrases of one category, ascending."""
         terms = sorted(set(self.phrases.get(category, [])))
-        hits = F.array(*[F.when(normalized.contains(p), F.lit(p)) for p in terms]) if terms else F.array()
-        return F.array_compact(hits).cast("array<string>")
+        return names_where([(normalized.contains(p), p) for p in terms])
 
 
 class LexiconTooLarge(ValueError):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modsift.functions.text import phone_contact
+from modsift.functions.text import names_where, phone_contact
 from modsift.operators.lexicon import Lexicon
 
 # Signal names in the order reasons are listed (after the keyword reasons).
@@ -100,9 +100,7 @@ def with_signal_flags(
     ):
         cols[c] = hit.get(c, F.lit(False))
     kw = lexicon.phrases.get("keyword", [])
-    kw_reasons = F.array_distinct(
-        F.array_compact(F.array(*[F.when(n.contains(p), F.lit("keyword:" + p)) for p in kw]))
-    ) if kw else F.array().cast("array<string>")
+    kw_reasons = F.array_distinct(names_where([(n.contains(p), "keyword:" + p) for p in kw]))
     out = df.withColumns({FLAG_PREFIX + k: v for k, v in cols.items()} | {"_kw_reasons": kw_reasons})
     return out.withColumns({
         FLAG_PREFIX + "high_value_giveaway_dm_pattern":
@@ -114,7 +112,7 @@ def with_signal_flags(
 
 def signal_reasons() -> Column:
     """Keyword reasons, then signals in their fixed order, without duplicates."""
-    sig = F.array_compact(F.array(*[F.when(flag(s), F.lit(s)) for s in SIGNAL_ORDER]))
+    sig = names_where([(flag(s), s) for s in SIGNAL_ORDER])
     return F.array_distinct(F.concat(F.col("_kw_reasons"), sig))
 
 
@@ -146,9 +144,7 @@ def rule_score(join_age: str = "member_join_age_seconds", num_roles: str = "num_
     new_member = sus & F.coalesce(F.col(join_age) < NEW_MEMBER_SECONDS, F.lit(False))
     no_roles = sus & F.coalesce(F.col(num_roles) == 0, F.lit(False))
     score = score + _int(new_member) * NEW_MEMBER_WEIGHT + _int(no_roles) * NO_ROLES_WEIGHT
-    extra = F.array_compact(F.array(
-        F.when(new_member, F.lit("new_member")), F.when(no_roles, F.lit("no_roles"))
-    ))
+    extra = names_where([(new_member, "new_member"), (no_roles, "no_roles")])
     reasons = F.array_distinct(F.concat(signal_reasons(), extra))
     return score.cast("int"), reasons
 

@@ -36,13 +36,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "modsi
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and materialised intermediates.
 
-    Uses the cluster's ``spark.checkpoint.dir``; only when that is unset (a
-    local run) a fresh private folder is created and registered.
+    Uses the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder
+    already set on the context); only when neither is set (a local run) a
+    fresh private folder is created and registered.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if d:
-        return d.rstrip("/")
-    d = tempfile.mkdtemp(prefix="modsift-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not d:
+        d = tempfile.mkdtemp(prefix="modsift-ckpt-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+    return d.rstrip("/")
