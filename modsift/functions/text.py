@@ -33,10 +33,11 @@ def normalize_text(raw: Column) -> Column:
     t = F.translate(t, APOSTROPHE_VARIANTS, "'" * len(APOSTROPHE_VARIANTS))
     t = F.translate(t, QUOTE_VARIANTS, '"' * len(QUOTE_VARIANTS))
     t = F.lower(t)
-    t = F.regexp_replace(t, r"(?U)(@(?:everyone|here))\b", " $1 ")
+    # The Unicode-aware patterns only run on texts that can match them.
+    t = F.when(t.contains("@"), F.regexp_replace(t, r"(?U)(@(?:everyone|here))\b", " $1 ")).otherwise(t)
     t = F.regexp_replace(t, "[-‐-―]+", " ")
-    t = F.regexp_replace(t, r"(?U)\bmac" + WS + r"+book\b", "macbook")
-    t = F.regexp_replace(t, "'", "")
+    t = F.when(t.contains("mac"), F.regexp_replace(t, r"(?U)\bmac" + WS + r"+book\b", "macbook")).otherwise(t)
+    t = F.replace(t, F.lit("'"), F.lit(""))
     t = F.regexp_replace(t, "[^a-z0-9@%]+", " ")
     return F.trim(t)
 

@@ -36,48 +36,41 @@ HIGHLY_SIMILAR_THRESHOLD = 0.24
 SIMILAR_REASONS = ["similar_to_known_scam_template", "highly_similar_to_known_scam_template"]
 
 
-def substring_at(s: Column, n: int):
-    """One-argument function i -> substring of ``s`` of length ``n`` at 1-based position i.
+def kth_gram(text: Column, k: Column, counts: list[tuple[int, Column]], tail: Column | None = None) -> Column:
+    """The k-th (0-based) n-gram of ``text`` when its grams are listed by size, then position.
 
-    (A two-argument Python lambda would be called with the element index.)
+    ``counts`` lists (n, number of n-grams) in order; ``tail`` is what comes after them.
     """
-
-    def at(i: Column) -> Column:
-        return s.substr(i, F.lit(n))
-
-    return at
-
-
-def char_wb_ngrams(normalized: Column) -> Column:
-    """Word-bounded character n-grams (3..5) of a blank-separated text, with repetition.
-
-    Each word w is padded to ' w '; for each n, a padded word longer than n
-    gives all its substrings of length n, and a padded word of at most 5
-    characters also gives itself once (it stops growing at its own length).
+    expr = None
+    before = F.lit(0)
+    for n, c in counts:
+        piece = text.substr(k - before + 1, F.lit(n))
+        expr = F.when(k < before + c, piece) if expr is None else expr.when(k < before + c, piece)
+        before = before + c
+    return expr.otherwise(tail if tail is not None else F.lit(None).cast("string"))
+
+
+def wb_ngram_rows(docs: DataFrame, id_col: str, text_col: str = "normalized") -> DataFrame:
+    """(id, ngram) rows, one per occurrence, of each document's word-bounded n-grams.
+
+    Each blank-separated word w is padded to ' w '; for each n a padded word
+    longer than n gives all its substrings of length n, and a padded word of
+    at most 5 characters also gives itself once.  Generated with two
+    ``explode``s and substring arithmetic, which stay in whole-stage codegen.
     """
-    words = F.filter(F.split(normalized, " "), lambda w: w != "")
-
-    def grams_of(w: Column) -> Column:
-        p = F.concat(F.lit(" "), w, F.lit(" "))
-        size = F.length(p)
-        parts = [
-            F.when(size > n, F.transform(F.sequence(F.lit(1), size - n + 1), substring_at(p, n)))
-            .otherwise(F.array().cast("array<string>"))
-            for n in NGRAM_SIZES
-        ]
-        whole = F.when(size <= max(NGRAM_SIZES), F.array(p)).otherwise(F.array().cast("array<string>"))
-        return F.concat(*parts, whole)
-
-    return F.flatten(F.transform(words, grams_of))
+    words = docs.select(id_col, F.explode(F.split(F.col(text_col), " ")).alias("_w")).where(F.col("_w") != "")
+    words = words.select(id_col, F.concat(F.lit(" "), F.col("_w"), F.lit(" ")).alias("_p"))
+    size = F.length("_p")
+    counts = [(n, F.when(size > n, size - n + 1).otherwise(0)) for n in NGRAM_SIZES]
+    whole = F.when(size <= max(NGRAM_SIZES), 1).otherwise(0)
+    total = counts[0][1] + counts[1][1] + counts[2][1] + whole
+    exploded = words.select(id_col, "_p", F.explode(F.sequence(F.lit(0), total - 1)).alias("_k"))
+    return exploded.select(id_col, kth_gram(F.col("_p"), F.col("_k"), counts, F.col("_p")).alias("ngram"))
 
 
 def ngram_counts(docs: DataFrame, id_col: str, text_col: str = "normalized") -> DataFrame:
     """(id, ngram, count) for each document's word-bounded n-grams."""
-    return (
-        docs.select(id_col, F.explode(char_wb_ngrams(F.col(text_col))).alias("ngram"))
-        .groupBy(id_col, "ngram")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    return wb_ngram_rows(docs, id_col, text_col).groupBy(id_col, "ngram").agg(F.count(F.lit(1)).alias("count"))
 
 
 def template_catalog(templates: DataFrame) -> DataFrame:

@@ -22,12 +22,9 @@ def char_wb_ngrams(spark: SparkSession, base_dir: str) -> DataFrame:
                                             "normalized")
     temps = sim.template_catalog(ctx.tables.scam_templates).select(
         F.lit("template").alias("source"), F.col("template_idx").cast("bigint").alias("doc_id"), "normalized")
-    docs = msgs.unionByName(temps)
-    return (
-        docs.select("source", "doc_id", F.explode(sim.char_wb_ngrams(F.col("normalized"))).alias("ngram"))
-        .groupBy("source", "doc_id", "ngram")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    docs = msgs.unionByName(temps).select(F.struct("source", "doc_id").alias("doc"), "normalized")
+    counts = sim.ngram_counts(docs, "doc")
+    return counts.select("doc.source", "doc.doc_id", "ngram", "count")
 
 
 def template_match(spark: SparkSession, base_dir: str) -> DataFrame:
