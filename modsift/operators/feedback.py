@@ -13,16 +13,17 @@ Instead of replaying events one by one, the fold uses two facts:
   label, moderator, reason, source and status come from per-message
   ``max_by`` aggregates (partial aggregation; a hot message is one row);
 * a report attaches to the newest record created before it, an as-of match
-  computed by a running ``last(..., ignorenulls)`` over only the creating
-  events and reports of a message.
+  over only the creating events and reports, computed by a skew-safe carry
+  forward (a message with a third of all events still spans many tasks).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modsift.functions.text import is_blank
+from modsift.operators.ordered import carry_forward
 
 KINDS = ["pending_candidate", "user_report", "confirm", "ignore", "confirmed_label"]
 LABEL_KINDS = ["confirm", "confirmed_label"]
@@ -80,9 +81,8 @@ def fold_records(events: DataFrame) -> DataFrame:
         "message_id", "seq", "event_ts", "_creating",
         F.when(F.col("_creating"), F.col("seq")).alias("_rec"),
     )
-    w = Window.partitionBy("message_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     attached = (
-        stream.withColumn("_to", F.last("_rec", ignorenulls=True).over(w))
+        carry_forward(stream, "message_id", "seq", "_rec", "_to")
         .where(~F.col("_creating") & F.col("_to").isNotNull())
         .groupBy(F.col("_to").alias("id"))
         .agg(

@@ -41,3 +41,39 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     """``df`` plus a 1-based rank following ``order`` across the whole frame."""
     out = running_total(df, order, F.lit(1).cast("bigint"), name, partitions)
     return out.withColumn(name, F.col(name).cast("bigint"))
+
+
+def carry_forward(df: DataFrame, key: str, order: str, value: str, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``name`` = the last non-null ``value`` among rows of the same ``key`` up to this row by ``order``.
+
+    An as-of lookup that does not put a hot key into one task: rows are
+    range-partitioned by (key, order), so a key with a third of all rows
+    spans several partitions.  Inside a partition a window over (partition,
+    key) carries values forward.  Across partitions only the first key of a
+    partition can continue from earlier ones; its carried-in value is the
+    last value seen for that key at the end of earlier partitions, found in
+    a summary with one row per partition (broadcast back).  ``order`` must
+    be unique within a key.
+    """
+    k, o, v = F.col(key), F.col(order), F.col(value)
+    spread = df.repartitionByRange(partitions, k, o) if partitions else df.repartitionByRange(k, o)
+    tagged = spread.withColumn("_part", F.spark_partition_id())
+    frame = Window.partitionBy("_part", key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn("_local", F.last(v, ignorenulls=True).over(frame))
+    summary = local.groupBy("_part").agg(
+        F.min(k).alias("_first_key"),
+        F.max(k).alias("_last_key"),
+        F.max_by(F.col("_local"), F.struct(k, o)).alias("_last_val"),
+    )
+    ends = summary.select("_part", F.col("_last_key").alias("_k"), F.lit(1).alias("_kind"),
+                          F.col("_last_val").alias("_v"))
+    starts = summary.select("_part", F.col("_first_key").alias("_k"), F.lit(0).alias("_kind"),
+                            F.lit(None).cast(ends.schema["_v"].dataType).alias("_v"))
+    before = Window.partitionBy("_k").orderBy("_part", "_kind").rowsBetween(Window.unboundedPreceding,
+                                                                             Window.currentRow)
+    carry = starts.unionByName(ends).withColumn("_carry", F.last("_v", ignorenulls=True).over(before)) \
+        .where(F.col("_kind") == 0).select(F.col("_part").alias("_cpart"), F.col("_k").alias("_ckey"), "_carry")
+    out = local.join(F.broadcast(carry), (F.col("_part") == F.col("_cpart")) & (k == F.col("_ckey")), "left")
+    return out.withColumn(name, F.coalesce(F.col("_local"), F.col("_carry"))).drop(
+        "_part", "_local", "_cpart", "_ckey", "_carry")

@@ -92,3 +92,19 @@ def test_global_rank_matches_sort(spark):
     got = {r["id"]: r["rank"] for r in ranked.collect()}
     want = {row[0]: k + 1 for k, row in enumerate(sorted(data, key=lambda t: (-t[1], t[0])))}
     assert got == want
+
+
+def test_carry_forward_matches_scan(spark):
+    import random
+    from modsift.operators.ordered import carry_forward
+    rnd = random.Random(9)
+    # One hot key with most rows, spread over many partitions, and many small keys.
+    data = [(0 if rnd.random() < 0.6 else rnd.randint(1, 40), seq, seq if rnd.random() < 0.1 else None)
+            for seq in range(2000)]
+    df = spark.createDataFrame(data, "k long, seq long, v long").repartition(3)
+    got = {r["seq"]: r["c"] for r in carry_forward(df, "k", "seq", "v", "c", partitions=9).collect()}
+    last = {}
+    for k, seq, v in sorted(data, key=lambda t: (t[0], t[1])):
+        if v is not None:
+            last[k] = v
+        assert got[seq] == last.get(k), (k, seq)
