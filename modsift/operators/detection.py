@@ -21,6 +21,7 @@ from modsift.operators.config import DefaultConfig, with_guild_config
 from modsift.operators.decisions import decide
 from modsift.operators.fence import computed_once
 from modsift.operators.lexicon import Lexicon
+from modsift.operators.reports import with_accepted_reports
 
 # Similarity cut points (inclusive) and the score they add.
 SIMILAR_THRESHOLD = 0.18
@@ -113,7 +114,7 @@ def detect(
     ``template_match``: function from a (message_id, content) frame to
     (message_id, max_similarity, matched_category); enables the template tier.
     ``probabilities``: (message_id, probability); enables the classifier tier.
-    ``report_counts``: (message_id, report_count); feeds the decision.
+    ``report_counts``: (message_id, guild_id, reports) per reporting guild; accepted ones feed the decision.
     """
     base = screened(messages, members, lexicon, service_author_id)
     base = with_guild_config(base, config, defaults)
@@ -190,8 +191,7 @@ def detect(
         })
 
     if report_counts is not None:
-        d = d.join(report_counts.select("message_id", "report_count"), "message_id", "left") \
-            .withColumn("report_count", F.coalesce(F.col("report_count"), F.lit(0)).cast("bigint"))
+        d = with_accepted_reports(d, report_counts)
     else:
         d = d.withColumn("report_count", F.lit(0).cast("bigint"))
 

@@ -42,18 +42,24 @@ def report_decisions(reports: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def accepted_report_counts(reports: DataFrame, messages: DataFrame) -> DataFrame:
-    """(message_id, report_count) of accepted reports.
+def report_counts_by_guild(reports: DataFrame) -> DataFrame:
+    """(message_id, guild_id, reports): reports made inside a guild, counted per (message, reporting guild).
 
-    Reports are first counted per (message, reporting guild), so a message
-    reported millions of times arrives at the join as one row per guild.
+    Pre-aggregated with map-side combining, so a message reported millions of
+    times becomes one row per reporting guild before it meets any message.
+    A report is accepted when its guild is the message's guild and the
+    message has text; :func:`with_accepted_reports` applies that on the message side.
     """
-    per_guild = (
+    return (
         reports.where(F.col("guild_id").isNotNull())
         .groupBy("message_id", "guild_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("reports"))
     )
-    msg = messages.where(~is_blank(F.col("content"))).select(
-        F.col("message_id"), F.col("guild_id").alias("_msg_guild"))
-    j = per_guild.join(msg, "message_id").where(F.col("guild_id") == F.col("_msg_guild"))
-    return j.groupBy("message_id").agg(F.sum("n").cast("bigint").alias("report_count"))
+
+
+def with_accepted_reports(messages: DataFrame, counts: DataFrame) -> DataFrame:
+    """``messages`` plus ``report_count``: accepted reports (same guild, message text not blank)."""
+    c = counts.select(F.col("message_id").alias("_r_msg"), F.col("guild_id").alias("_r_guild"), "reports")
+    j = messages.join(c, (messages["message_id"] == c["_r_msg"]) & (messages["guild_id"] == c["_r_guild"]), "left")
+    n = F.when(~is_blank(F.col("content")), F.coalesce(F.col("reports"), F.lit(0))).otherwise(F.lit(0))
+    return j.withColumn("report_count", n.cast("bigint")).drop("_r_msg", "_r_guild", "reports")

@@ -13,7 +13,7 @@ from modsift.functions.text import humanize_label, is_blank, strip_ws, truncate_
 from modsift.operators import detection as det
 from modsift.operators.config import thresholds_columns
 from modsift.operators.decisions import decide
-from modsift.operators.reports import accepted_report_counts
+from modsift.operators.reports import report_counts_by_guild
 from modsift.operators.similarity import TemplateIndex, best_template
 from modsift.plans.context import Inputs
 
@@ -57,9 +57,7 @@ def detections(
             return best_template(rows, index)
 
     probs = det.latest_probability(ctx.tables.classifier_scores, model_version) if classifier else None
-    counts = accepted_report_counts(
-        ctx.tables.report_stream, ctx.messages(["message_id", "guild_id", "content"])
-    ) if reports else None
+    counts = report_counts_by_guild(ctx.tables.report_stream) if reports else None
     return det.detect(
         ctx.messages(), ctx.members(), ctx.guild_config(), ctx.defaults, ctx.lexicon,
         ctx.service_author_id, template_match=match, probabilities=probs, report_counts=counts,
