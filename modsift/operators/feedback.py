@@ -144,8 +144,12 @@ def fold_records(events: DataFrame) -> DataFrame:
     )
 
 
+def exportable() -> Column:
+    """Records whose label a moderator confirmed and that are still confirmed."""
+    return (F.col("label_source") == "moderator_confirmed") & (F.col("review_status") == "confirmed") \
+        & F.col("label").isNotNull()
+
+
 def training_export(records: DataFrame) -> DataFrame:
     """Moderator-confirmed labelled rows (id, text, label)."""
-    ok = (F.col("label_source") == "moderator_confirmed") & (F.col("review_status") == "confirmed") \
-        & F.col("label").isNotNull()
-    return records.where(ok).select("id", "text", "label")
+    return records.where(exportable()).select("id", "text", "label")

@@ -20,8 +20,7 @@ def scores_with_labels(scores: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("model_version", "message_id")
         .agg(F.max_by("probability", F.struct("scored_at", "probability")).alias("p"))
     )
-    records = fb.fold_records(events)
-    exported = records.join(fb.training_export(records).select("id"), "id", "left_semi")
+    exported = fb.fold_records(events).where(fb.exportable())
     labels = exported.groupBy("message_id").agg(F.max_by("label", "id").alias("y_true"))
     return p.join(labels, "message_id").select("model_version", "message_id", F.col("y_true").cast("int"), "p")
 
