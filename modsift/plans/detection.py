@@ -80,6 +80,14 @@ def detect_with_classifier(spark: SparkSession, base_dir: str, model_version: st
         *det.DETECTION_COLUMNS)
 
 
+def detect_all_tiers(spark: SparkSession, base_dir: str, model_version: str | None = None) -> DataFrame:
+    """Detection with every tier: template similarity first, then the classifier on the boosted score,
+    and accepted member reports in the decision."""
+    d = detections(Inputs(spark, base_dir), templates=True, classifier=True, reports=True,
+                   model_version=model_version)
+    return d.select(*det.DETECTION_COLUMNS, "report_count")
+
+
 def detect_with_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detection whose decisions also weigh the number of accepted member reports."""
     return detections(Inputs(spark, base_dir), reports=True).select(*det.DETECTION_COLUMNS, "report_count")

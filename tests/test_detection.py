@@ -108,3 +108,25 @@ def test_low_guild_threshold_skips_with_level(spark, inputs):
     got = _detect(spark, inputs, rows, defaults=DefaultConfig(high_rule_score_threshold=3))
     assert got[21]["score"] == 3 and got[21]["embedding_skip_reason"] == "medium_rule_score"
     assert got[21]["action"] == "review" and got[21]["reason"] == "high_rule_score_review"
+
+
+def test_all_tiers_order(spark, inputs):
+    # The template tier runs first; the classifier then sees the boosted score and level.
+    lex, members, d0, cfg = inputs
+    temps = table(spark, "scam_templates", [{"template_idx": 0, "category": "giveaway",
+                                             "text": "claim this laptop now"}])
+    from modsift.operators.similarity import TemplateIndex, best_template
+    index = TemplateIndex(temps)
+    msgs = table(spark, "chat_messages", [message(31, "claim this laptop now"), message(32, "claim")])
+    probs = spark.createDataFrame([(31, 0.95), (32, 0.95)], "message_id long, probability double")
+    out = det.detect(msgs, members, cfg, d0, lex, template_match=lambda rows: best_template(rows, index),
+                     probabilities=probs)
+    got = {r["message_id"]: r for r in out.collect()}
+    # 31: score 3 + 5 (identical to the template) = 8 reaches the high gate; classifier skipped.
+    assert got[31]["embedding_similarity"] == 1.0 and got[31]["score"] == 8
+    assert got[31]["classifier_skip_reason"] == "high_rule_score" and not got[31]["classifier_called"]
+    # 32: score 2 + 5 (similarity 0.41) = 7 is medium after the tier, so the classifier is called and
+    # its probability 0.95 decides.
+    assert got[32]["embedding_similarity"] == 0.410363 and got[32]["score"] == 7 and got[32]["level"] == "medium"
+    assert got[32]["classifier_called"]
+    assert (got[32]["action"], got[32]["reason"]) == ("delete", "classifier_auto_delete_threshold")
