@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modsift.functions.text import normalize_text, phone_contact as phone_contact_col
+from modsift.functions.text import normalize_text, word_count
+from modsift.functions.text import phone_contact as phone_contact_col
 from modsift.operators import detection as det
 from modsift.operators.config import with_guild_config
 from modsift.operators.lexicon import phrase_hits_inline
+from modsift.operators.signals import risk_level
 from modsift.plans.context import Inputs
 
 
@@ -31,8 +33,6 @@ def message_eligibility(spark: SparkSession, base_dir: str, service_author_id: i
 
 def message_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Author ages, length, word count, link/mention flags and roles of each message."""
-    from modsift.functions.text import word_count
-
     ctx = Inputs(spark, base_dir)
     f = det.message_features(ctx.messages(), ctx.members())
     return f.select(
@@ -70,8 +70,6 @@ def cheap_screen(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weighted rule score, risk level and reasons of each triggered message."""
-    from modsift.operators.signals import risk_level
-
     s = _screened(Inputs(spark, base_dir)).where(F.col("eligible") & (F.size("signals") > 0))
     return s.select(
         "message_id", F.col("rule_score_value").alias("score"),

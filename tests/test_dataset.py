@@ -1,10 +1,12 @@
 """Training-data preparation on made-up labelled rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from modsift.operators import dataset as ds
-from modsift.operators.ordered import global_rank
+from modsift.operators.ordered import carry_forward, global_rank
 from tests.helpers import table
 
 
@@ -84,7 +86,6 @@ def test_standardize_requires_columns(spark):
 
 
 def test_global_rank_matches_sort(spark):
-    import random
     rnd = random.Random(5)
     data = [(i, rnd.randint(0, 20)) for i in range(500)]
     df = spark.createDataFrame(data, "id long, v int").repartition(7)
@@ -95,8 +96,6 @@ def test_global_rank_matches_sort(spark):
 
 
 def test_carry_forward_matches_scan(spark):
-    import random
-    from modsift.operators.ordered import carry_forward
     rnd = random.Random(9)
     # One hot key with most rows, spread over many partitions, and many small keys.
     data = [(0 if rnd.random() < 0.6 else rnd.randint(1, 40), seq, seq if rnd.random() < 0.1 else None)
