@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import lru_cache
 
 import pandas as pd
 import xxhash
@@ -101,16 +102,26 @@ def _reasons(s: float) -> list[str]:
     return []
 
 
-def approximate_best_template(messages: DataFrame, templates: DataFrame, text_col: str = "content") -> DataFrame:
-    """(message_id, max_similarity, matched_category, reasons) per message, scored batch by batch."""
+def _template_spec(templates: DataFrame) -> tuple[tuple[int, str, str], ...]:
     rows = template_catalog(templates).select("template_idx", "category", "normalized").orderBy("template_idx") \
         .take(MAX_TEMPLATES + 1)
     if len(rows) > MAX_TEMPLATES:
         raise ValueError(f"more than {MAX_TEMPLATES} templates; use the exact matcher")
-    spec = [(r["template_idx"], r["category"], r["normalized"] or "") for r in rows]
+    return tuple((r["template_idx"], r["category"], r["normalized"] or "") for r in rows)
+
+
+@lru_cache(maxsize=8)
+def _index_for(spec: tuple[tuple[int, str, str], ...]) -> _Index:
+    """One index per template set and Python worker, reused across batches."""
+    return _Index(list(spec))
+
+
+def approximate_best_template(messages: DataFrame, templates: DataFrame, text_col: str = "content") -> DataFrame:
+    """(message_id, max_similarity, matched_category, reasons) per message, scored batch by batch."""
+    spec = _template_spec(templates)
 
     def score(batches):
-        index = _Index(spec)
+        index = _index_for(spec)
         for pdf in batches:
             res = [index.best(t or "") for t in pdf["normalized"]]
             sims = [r[0] for r in res]
@@ -123,3 +134,28 @@ def approximate_best_template(messages: DataFrame, templates: DataFrame, text_co
 
     texts = messages.select("message_id", normalize_text(F.col(text_col)).alias("normalized"))
     return texts.mapInPandas(score, OUTPUT_SCHEMA)
+
+
+def template_scorer(templates: DataFrame):
+    """Column function: normalised text -> struct<max_similarity, matched_category>, null for null input.
+
+    Used inside the detection projection on the gated rows only (others pass
+    null), so the template tier needs no join and no second pass over messages.
+    """
+    spec = _template_spec(templates)
+
+    @F.pandas_udf("struct<max_similarity double, matched_category string>")
+    def score(texts: pd.Series) -> pd.DataFrame:
+        index = _index_for(spec)
+        sims, cats = [], []
+        for t in texts:
+            if t is None:
+                sims.append(None)
+                cats.append(None)
+            else:
+                s, c = index.best(t)
+                sims.append(s)
+                cats.append(c)
+        return pd.DataFrame({"max_similarity": sims, "matched_category": cats})
+
+    return score

@@ -106,13 +106,17 @@ def detect(
     lexicon: Lexicon,
     service_author_id: int | None = None,
     template_match: Callable[[DataFrame], DataFrame] | None = None,
+    template_scorer: Callable[[Column], Column] | None = None,
     probabilities: DataFrame | None = None,
     report_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Detection rows with all trace columns, plus pass-through message columns.
 
-    ``template_match``: function from a (message_id, content) frame to
-    (message_id, max_similarity, matched_category); enables the template tier.
+    ``template_scorer``: Column function from normalised text to
+    struct<max_similarity, matched_category>, evaluated in-row on the gated
+    rows (one pass); or ``template_match``: function from a (message_id,
+    content) frame to (message_id, max_similarity, matched_category), joined
+    back on message_id.  Either enables the template tier.
     ``probabilities``: (message_id, probability); enables the classifier tier.
     ``report_counts``: (message_id, guild_id, reports) per reporting guild; accepted ones feed the decision.
     """
@@ -142,11 +146,16 @@ def detect(
     d = d.withColumn("level", F.when(scored, S.risk_level(F.col("score"))))
     below_high = scored & (F.col("score") < high)
 
-    if template_match is not None:
-        gated = d.where(below_high).select("message_id", "content")
-        sim = template_match(gated).select(
-            "message_id", F.col("max_similarity").alias("_sim"), F.col("matched_category").alias("_cat"))
-        d = d.join(sim, "message_id", "left")
+    if template_scorer is not None or template_match is not None:
+        if template_scorer is not None:
+            hit = template_scorer(F.when(below_high, F.col("normalized")))
+            d = d.withColumn("_hit", hit).withColumns({
+                "_sim": F.col("_hit.max_similarity"), "_cat": F.col("_hit.matched_category")}).drop("_hit")
+        else:
+            gated = d.where(below_high).select("message_id", "content")
+            sim = template_match(gated).select(
+                "message_id", F.col("max_similarity").alias("_sim"), F.col("matched_category").alias("_cat"))
+            d = d.join(sim, "message_id", "left")
         s6 = F.round(F.coalesce(F.col("_sim"), F.lit(0.0)), 6)
         boost = F.when(s6 >= HIGHLY_SIMILAR_THRESHOLD, HIGHLY_SIMILAR_BOOST).when(s6 >= SIMILAR_THRESHOLD, SIMILAR_BOOST).otherwise(0)
         add = F.when(s6 >= HIGHLY_SIMILAR_THRESHOLD, F.array(*[F.lit(r) for r in SIMILAR_REASONS])) \

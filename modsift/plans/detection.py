@@ -14,7 +14,7 @@ from modsift.operators import detection as det
 from modsift.operators.config import thresholds_columns
 from modsift.operators.decisions import decide
 from modsift.operators.reports import report_counts_by_guild
-from modsift.operators.similarity import TemplateIndex, best_template
+from modsift.operators.approx_similarity import template_scorer
 from modsift.plans.context import Inputs
 
 
@@ -49,18 +49,13 @@ def detections(
     model_version: str | None = None,
 ) -> DataFrame:
     """Full detection frame (trace columns plus message and configuration columns)."""
-    match = None
-    if templates:
-        index = TemplateIndex(ctx.tables.scam_templates)
-
-        def match(rows: DataFrame) -> DataFrame:
-            return best_template(rows, index)
+    scorer = template_scorer(ctx.tables.scam_templates) if templates else None
 
     probs = det.latest_probability(ctx.tables.classifier_scores, model_version) if classifier else None
     counts = report_counts_by_guild(ctx.tables.report_stream) if reports else None
     return det.detect(
         ctx.messages(), ctx.members(), ctx.guild_config(), ctx.defaults, ctx.lexicon,
-        ctx.service_author_id, template_match=match, probabilities=probs, report_counts=counts,
+        ctx.service_author_id, template_scorer=scorer, probabilities=probs, report_counts=counts,
     )
 
 
