@@ -15,7 +15,7 @@ from modsift.operators.config import thresholds_columns
 from modsift.operators.decisions import decide
 from modsift.operators.reports import report_counts_by_guild
 from modsift.operators.approx_similarity import template_scorer
-from modsift.plans.context import Inputs
+from modsift.plans.context import MESSAGE_COLUMNS, Inputs
 
 
 
@@ -204,6 +204,75 @@ def alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts_from(with_action_taken(detections(ctx), ctx.tables.delete_attempts))
 
 
+# Display labels of actions taken; others are humanised.
+ACTION_TAKEN_LABELS = {
+    "deleted": "Blocked",
+    "delete_skipped": "Delete skipped",
+    "delete_failed": "Delete failed",
+    "review": "Flagged for review",
+    "log": "Logged",
+    "allow": "Allowed",
+    "reported": "Reported by user",
+}
+ALERT_BODY_LIMIT = 4000
+METADATA_SEPARATOR = " · "
+# Line boundaries as Python's str.splitlines() sees them.
+LINE_BREAKS = r"\r\n|[\n\r\x0b\x0c\x1c\x1d\x1e\x85\u2028\u2029]"
+
+
+def action_taken_label(taken: Column) -> Column:
+    label = None
+    for k, text in ACTION_TAKEN_LABELS.items():
+        label = F.when(taken == k, text) if label is None else label.when(taken == k, text)
+    return label.otherwise(humanize_label(taken))
+
+
+def alert_color(action: Column, taken: Column) -> Column:
+    """Colour class of an alert: red when deleted, dark red for other deletes, then by action."""
+    return (
+        F.when(taken == "deleted", "red")
+        .when(action == "delete", "dark_red")
+        .when(action == "review", "orange")
+        .when(action == "log", "blurple")
+        .otherwise("light_grey")
+    )
+
+
+def _author_name() -> Column:
+    def named(c: str) -> Column:
+        return F.when(F.col(c) != "", F.col(c))
+
+    return F.coalesce(named("author_display_name"), named("author_global_name"), named("author_username"),
+                      F.col("author_id").cast("string"))
+
+
+def payloads_from(acted: DataFrame) -> DataFrame:
+    notify = F.col("action").isin("delete", "review") | ((F.col("action") == "log") & F.col("cfg_notify_log_actions"))
+    a = acted.where(notify & F.col("cfg_mod_review_channel_id").isNotNull())
+    trimmed = strip_ws(F.coalesce(F.col("content"), F.lit("")))
+    preview = truncate_with_ellipsis(F.when(trimmed == "", F.lit(EMPTY_PREVIEW)).otherwise(trimmed),
+                                     ALERT_PREVIEW_LIMIT)
+    quoted = F.array_join(F.transform(F.split(preview, LINE_BREAKS),
+                                      lambda line: F.when(line == "", F.lit(">")).otherwise(F.concat(F.lit("> "), line))),
+                          "\n")
+    signals = F.when(F.size(F.coalesce(F.col("score_reasons"), F.array().cast("array<string>"))) > 0,
+                     F.concat(F.lit("**Signals:** "), key_signals(F.col("score_reasons"))))
+    meta = F.concat_ws(METADATA_SEPARATOR, signals,
+                       F.concat(F.lit("**Rule:** "), humanize_label(F.col("reason"))),
+                       F.concat(F.lit("**Action:** "), action_taken_label(F.col("action_taken"))))
+    body = F.concat(F.lit("**"), _author_name(), F.lit("**\n"), quoted, F.lit("\n\n"), meta)
+    return a.select("message_id", alert_color(F.col("action"), F.col("action_taken")).alias("color"),
+                    truncate_with_ellipsis(body, ALERT_BODY_LIMIT).alias("body"))
+
+
+def alert_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Colour class and body text (author, quoted message, signals, rule, action) of every alert."""
+    ctx = Inputs(spark, base_dir)
+    messages = ctx.messages([*MESSAGE_COLUMNS, "author_username", "author_global_name", "author_display_name"])
+    d = det.detect(messages, ctx.members(), ctx.guild_config(), ctx.defaults, ctx.lexicon, ctx.service_author_id)
+    return payloads_from(with_action_taken(d, ctx.tables.delete_attempts))
+
+
 SUMMARY_PREVIEW_LIMIT = 300
 
 

@@ -8,6 +8,7 @@ from modsift.operators.config import DefaultConfig, fold_guild_commands
 from modsift.operators.decisions import decide
 from modsift.operators.lexicon import Lexicon
 from modsift.operators.similarity import TemplateIndex, best_template
+from modsift.plans.detection import payloads_from
 from tests.helpers import T0, message, table
 
 # (score, probability, reports) -> (action, reason, band) under default thresholds 16/8/3, 0.90/0.75/0.55.
@@ -130,3 +131,25 @@ def test_all_tiers_order(spark, inputs):
     assert got[32]["embedding_similarity"] == 0.410363 and got[32]["score"] == 7 and got[32]["level"] == "medium"
     assert got[32]["classifier_called"]
     assert (got[32]["action"], got[32]["reason"]) == ("delete", "classifier_auto_delete_threshold")
+
+
+def test_alert_payload_body(spark):
+    # Made-up alert rows; only the columns the payload reads.
+    rows = [
+        (1, "delete", "deleted", "critical_rule_score_auto_delete", ["keyword:claim", "dm_request", "has_link",
+         "no_roles", "new_member"], "  Claim now!\n\nDM me  ", "Nick", "Global", "user1", 11),
+        (2, "review", "review", "medium_rule_score_review", [], "", "", None, "user2", 12),
+        (3, "log", "log", "classifier_log_only_threshold", None, "x" * 2000, None, None, None, 13),
+    ]
+    df = spark.createDataFrame(rows, "message_id long, action string, action_taken string, reason string, "
+                                     "score_reasons array<string>, content string, author_display_name string, "
+                                     "author_global_name string, author_username string, author_id long") \
+        .withColumns({"cfg_notify_log_actions": F.lit(True), "cfg_mod_review_channel_id": F.lit(5).cast("long")})
+    got = {r["message_id"]: (r["color"], r["body"]) for r in payloads_from(df).collect()}
+    assert got[1] == ("red", "**Nick**\n> Claim now!\n>\n> DM me\n\n**Signals:** Keyword: Claim, DM Request, "
+                             "Has Link, No Roles, +1 more · **Rule:** Critical Rule Score Auto Delete · "
+                             "**Action:** Blocked")
+    assert got[2] == ("orange", "**user2**\n> [empty message]\n\n**Rule:** Medium Rule Score Review · "
+                                "**Action:** Flagged for review")
+    color, body = got[3]
+    assert color == "blurple" and body.startswith("**13**\n> " + "x" * 1797 + "...")
