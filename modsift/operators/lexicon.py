@@ -3,8 +3,10 @@
 The lexicon is a small configuration table (category, phrase).  It is read
 once with a proven bound (``take(limit + 1)``) and compiled into one native
 ``contains`` test per phrase, so matching stays inside whole-stage codegen
-with no join and no shuffle.  A lexicon above the bound is matched with a
-join on ``instr`` instead (same result, slower plan).
+with no join and no shuffle.  Signal columns need the compiled form, so a
+lexicon above the bound is refused there; listing phrase hits of such a
+lexicon works with ``phrase_hits_by_join`` (a join on ``instr`` against the
+broadcast lexicon, same rows, slower plan).
 """
 
 from __future__ import annotations

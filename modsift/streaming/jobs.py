@@ -125,11 +125,16 @@ def read_detections(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def run_report_stream(spark: SparkSession, reports: Source, messages: DataFrame, paths: StreamPaths,
                       until_done: bool = True):
-    """Check arriving reports against the message table; accepted ones are appended as feedback events."""
+    """Check arriving reports against the message table; accepted ones are appended as feedback events.
+
+    ``messages`` may hold repeated deliveries (identical rows): each
+    micro-batch joins its few reports against it and keeps one decision per
+    report, instead of deduplicating the whole message table every batch.
+    """
     msgs = messages.select("message_id", "guild_id", "channel_id", "content")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        d = report_decisions(batch, msgs).persist()
+        d = report_decisions(batch, msgs).dropDuplicates(["report_id"]).persist()
         try:
             d.write.mode("overwrite").parquet(f"{paths.decisions}/batch={batch_id}")
             d.where(F.col("accepted")).select(
