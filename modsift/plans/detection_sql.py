@@ -269,9 +269,13 @@ FROM report_checks
 
 
 
-def _templates_detect_sql() -> str:
-    """Detection with the template tier: the literal template match joined in for gated messages."""
-    base = detect_sql()
+def _templates_detect_sql(all_tiers: bool = False) -> str:
+    """Detection with the template tier: the literal template match joined in for gated messages.
+
+    With ``all_tiers`` the classifier tier then runs on the boosted score and level, and accepted
+    reports feed the decision.
+    """
+    base = detect_sql(classifier=all_tiers, reports=all_tiers)
     return base + f""",
 tm AS ({TEMPLATE_MATCH_SQL}),
 tiered AS (
@@ -300,16 +304,34 @@ leveled AS (
     CASE WHEN gated THEN NULL ELSE eskip0 END AS embedding_skip_reason
   FROM boosted
 ),
-final AS (
+{classifier_ctes(all_tiers)}
+SELECT {COLUMNS.replace('action, reason, band', 'dec.action AS action, dec.reason AS reason, dec.band AS band')}
+  {', report_count' if all_tiers else ''}
+FROM final
+"""
+
+
+def classifier_ctes(all_tiers: bool) -> str:
+    if not all_tiers:
+        return f"""final AS (
   SELECT *,
     CASE WHEN state <> 'scored' THEN skip WHEN score >= hi THEN level || '_rule_score'
          ELSE 'classifier_unavailable' END AS classifier_skip_reason,
     {_decision('coalesce(score, 0)', 'classifier_probability', 'report_count')} AS dec
   FROM leveled
-)
-SELECT {COLUMNS.replace('action, reason, band', 'dec.action AS action, dec.reason AS reason, dec.band AS band')}
-FROM final
-"""
+)"""
+    return f"""gated_cls AS (
+  SELECT * EXCLUDE (classifier_called, classifier_probability),
+    state = 'scored' AND score < hi AND level = 'medium' AS classifier_called,
+    CASE WHEN state = 'scored' AND score < hi AND level = 'medium' THEN prob END AS classifier_probability,
+    CASE WHEN state <> 'scored' THEN skip WHEN score >= hi THEN level || '_rule_score' END
+      AS classifier_skip_reason
+  FROM leveled
+),
+final AS (
+  SELECT *, {_decision('coalesce(score, 0)', 'classifier_probability', 'report_count')} AS dec FROM gated_cls
+)"""
 
 
 DETECT_WITH_TEMPLATES_SQL = _templates_detect_sql()
+DETECT_ALL_TIERS_SQL = _templates_detect_sql(all_tiers=True)
