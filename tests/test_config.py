@@ -5,6 +5,7 @@ from tests.helpers import T0, table
 
 
 def test_typed_settings_odd_values(spark):
+    # Deployment settings made up for the test, with stray blanks, words and junk ids.
     settings = table(spark, "bot_settings", [
         {"setting_key": "BOT_DELETE_ENABLED", "setting_value": "  "},
         {"setting_key": "BOT_NOTIFY_LOG_ACTIONS", "setting_value": " NO "},

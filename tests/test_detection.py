@@ -66,6 +66,7 @@ def _detect(spark, inputs, rows, defaults=None, probabilities=None):
 
 
 def test_states_and_skips(spark, inputs):
+    # Messages made up for the test.
     got = _detect(spark, inputs, [
         message(1, "🎉🎉"),                                   # empty after normalisation
         message(2, "claim now", author_is_bot=True),

@@ -12,7 +12,7 @@ KINDS = ["pending_candidate", "user_report", "confirm", "ignore", "confirmed_lab
 
 
 def replay(events):
-    """Apply accepted events in seq order to an in-memory record store (reference semantics)."""
+    """Apply accepted events in seq order to an in-memory record store, one event at a time."""
     seen, ordered = set(), []
     for e in sorted(events, key=lambda e: e["seq"]):
         if e["seq"] not in seen:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from modsift.functions import text as T
 
+# Message texts below are made up for the test.
 NORMALIZE_CASES = [
     ("  LIMITED   Offer\nTonight  ", "limited offer tonight"),
     ("Hey@everyone I’m selling a Mac Book Pro first-come, first-served",
