@@ -10,6 +10,8 @@ import pytest
 from modsift.operators import feedback as fb
 from modsift.plans import config as config_plan
 from modsift.plans import detection
+from modsift.plans import feedback as feedback_plan
+from modsift.plans import jobs as batch_jobs
 from modsift.plans.context import Inputs
 from modsift.streaming import jobs
 from tests.compare import spark_rows
@@ -79,3 +81,18 @@ def test_feedback_and_config_streams_restart(spark, base):
         want = batch_rows()
         cols = got.columns
         assert _multiset(got, cols) == _multiset(want.select(*cols), cols), table_name
+
+
+def test_batch_writers(spark, base, tmp_path):
+    out = str(tmp_path / "out")
+    batch_jobs.write_detections(spark, base, out)
+    batch_jobs.write_feedback_records(spark, base, out)
+    batch_jobs.write_report_intake(spark, base, out)
+    det_rows = spark.read.parquet(f"{out}/detections")
+    assert det_rows.count() == detection.detect_messages(spark, base).count()
+    assert spark.read.parquet(f"{out}/alerts").count() == detection.alert_feed(spark, base).count()
+    log = spark.read.parquet(f"{out}/feedback_log")
+    kinds = {r["kind"]: r["count"] for r in log.groupBy("kind").count().collect()}
+    assert kinds["pending_candidate"] == detection.pending_candidates(spark, base).count()
+    assert kinds["user_report"] == feedback_plan.report_intake(spark, base).where("accepted").count()
+    assert spark.read.parquet(f"{out}/feedback_records").count() == feedback_plan.feedback_records(spark, base).count()
