@@ -121,6 +121,16 @@ def read_detections(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.detections).drop("batch").dropDuplicates(["message_id"])
 
 
+def read_candidates(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Pending candidates emitted by the stream, one per message even when a delivery was repeated."""
+    return spark.read.parquet(paths.candidates).drop("batch").dropDuplicates(["message_id"])
+
+
+def read_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Alerts emitted by the stream, one per message even when a delivery was repeated."""
+    return spark.read.parquet(paths.alerts).drop("batch").dropDuplicates(["message_id"])
+
+
 # Report intake --------------------------------------------------------------
 
 def run_report_stream(spark: SparkSession, reports: Source, messages: DataFrame, paths: StreamPaths,

@@ -9,12 +9,13 @@ import pytest
 
 from modsift.operators import feedback as fb
 from modsift.plans import config as config_plan
-from modsift.plans import detection
+from modsift.plans import detection, ingest
 from modsift.plans import feedback as feedback_plan
 from modsift.plans import jobs as batch_jobs
 from modsift.plans.context import Inputs
 from modsift.streaming import jobs
 from tests.compare import spark_rows
+from tests.helpers import message, table
 
 
 def _chunks(path, parts):
@@ -51,6 +52,10 @@ def test_detection_stream_restart(spark, base):
     assert _multiset(got, cols) == _multiset(want, cols)
     batches = {r[0] for r in spark.read.parquet(paths.detections).select("batch").distinct().collect()}
     assert len(batches) == 5
+    alerts = jobs.read_alerts(spark, paths)
+    want_alerts = detection.alert_feed(spark, base)
+    assert _multiset(alerts, want_alerts.columns) == _multiset(want_alerts, want_alerts.columns)
+    assert jobs.read_candidates(spark, paths).count() == detection.pending_candidates(spark, base).count()
 
 
 def test_feedback_and_config_streams_restart(spark, base):
@@ -96,3 +101,19 @@ def test_batch_writers(spark, base, tmp_path):
     assert kinds["pending_candidate"] == detection.pending_candidates(spark, base).count()
     assert kinds["user_report"] == feedback_plan.report_intake(spark, base).where("accepted").count()
     assert spark.read.parquet(f"{out}/feedback_records").count() == feedback_plan.feedback_records(spark, base).count()
+
+
+def test_ingest_is_idempotent_and_quarantines(spark, tmp_path):
+    # Raw deliveries made up for the test: a repeated delivery and rows missing required fields.
+    raw = table(spark, "chat_messages", [message(1, "hi"), message(1, "hi"), message(2, "yo", channel_id=None),
+                                         message(3, "ok", created_at=None), message(4, "hey")])
+    src = str(tmp_path / "in")
+    raw.write.parquet(f"{src}/chat_messages.parquet")
+    out = str(tmp_path / "out")
+    ingest.write_ingested(spark, src, out)
+    ingest.write_ingested(spark, src, out)
+    msgs = spark.read.parquet(f"{out}/messages")
+    assert sorted(r["message_id"] for r in msgs.collect()) == [1, 4]
+    assert "created_date" in msgs.columns
+    rejects = {r["message_id"]: r["reject_reason"] for r in spark.read.parquet(f"{out}/rejects").collect()}
+    assert rejects == {2: "missing_channel_id", 3: "missing_created_at"}
