@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from modsift.operators import detection as det
-from modsift.operators.lexicon import Lexicon
+from modsift.functions.text import normalize_text
+from modsift.operators.lexicon import Lexicon, phrase_hits_by_join, phrase_hits_inline
 from tests.helpers import T0, message, table
 
 LEXICON = [
@@ -82,3 +84,19 @@ def test_scores_levels_reasons(scored):
 def test_framing_alone_triggers_with_score_zero(scored):
     r = {x["message_id"]: x for x in scored}[9]
     assert r["signals"] == ["recently_upgraded_framing"] and r["rule_score_value"] == 0
+
+
+def test_phrase_hits_join_equals_inline(spark):
+    rows = []
+    for i, (cat, phrases) in enumerate(LEXICON):
+        for j, p in enumerate(phrases):
+            rows.append({"phrase_id": i * 100 + j, "category": cat, "phrase": p})
+    lex_table = table(spark, "phrase_lexicon", rows)
+    # Message texts made up for the test.
+    msgs = table(spark, "chat_messages", [message(i, t) for i, t in enumerate([
+        "Free Nitro! claim it ASAP", "the bike is like new", "", None, "giving away my laptop for free, DM me"])])
+    n = msgs.select("message_id", normalize_text(F.col("content")).alias("normalized"))
+    a = {(r["message_id"], r["category"]): r["matched_phrases"] for r in
+         phrase_hits_inline(n, Lexicon.from_table(lex_table)).collect()}
+    b = {(r["message_id"], r["category"]): r["matched_phrases"] for r in phrase_hits_by_join(n, lex_table).collect()}
+    assert a == b and a
