@@ -6,6 +6,11 @@ by the sort key, totals run inside each partition, and each partition adds
 the total of all earlier partitions (one small row per partition, broadcast
 back).  The order must be total (end with a unique column) for repeatable
 ranks.
+
+The partition number of each row is stored and the tagged rows are
+checkpointed (reliably, under the shared checkpoint folder) before they are
+used twice: two separately planned range exchanges would each sample their
+own bounds, and the per-partition totals would not line up with the rows.
 """
 
 from __future__ import annotations
@@ -13,13 +18,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modsift.session import checkpoint_root
+
+
+def range_tagged(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned by ``order`` with its partition number stored in ``_part``, materialised once."""
+    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    checkpoint_root(df.sparkSession)
+    return spread.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+
 
 def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column],
                    partitions: int | None = None) -> DataFrame:
     """``df`` plus, per name, the sum of its value over all rows up to and including this one in ``order``."""
-    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     tmp = {name: "_v_" + name for name in values}
-    tagged = spread.withColumns({"_part": F.spark_partition_id(), **{tmp[n]: v for n, v in values.items()}})
+    tagged = range_tagged(df.withColumns({tmp[n]: v for n, v in values.items()}), order, partitions)
     frame = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.withColumns({"_l_" + n: F.sum(tmp[n]).over(frame) for n in values})
     sizes = tagged.groupBy("_part").agg(*[F.sum(tmp[n]).alias("_n_" + n) for n in values])
@@ -57,8 +70,7 @@ def carry_forward(df: DataFrame, key: str, order: str, value: str, name: str,
     be unique within a key.
     """
     k, o, v = F.col(key), F.col(order), F.col(value)
-    spread = df.repartitionByRange(partitions, k, o) if partitions else df.repartitionByRange(k, o)
-    tagged = spread.withColumn("_part", F.spark_partition_id())
+    tagged = range_tagged(df, [k, o], partitions)
     frame = Window.partitionBy("_part", key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.withColumn("_local", F.last(v, ignorenulls=True).over(frame))
     summary = local.groupBy("_part").agg(
