@@ -32,11 +32,16 @@ def distinct_messages(chat: DataFrame, columns: list[str] | None = None) -> Data
 class Inputs:
     """Tables of one folder plus the small configuration derived from them (read once)."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, service_author_id: int | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, service_author_id: int | None = None,
+                 messages_unique: bool = False):
+        """``messages_unique``: the ``chat_messages`` table already holds one row per message (for
+        example the table written by ``ingest.write_ingested``), so the per-job deduplication shuffle
+        is skipped."""
         self.spark = spark
         self.base_dir = base_dir
         self.tables = Tables(spark, base_dir)
         self.service_author_id = service_author_id
+        self.messages_unique = messages_unique
 
     @cached_property
     def lexicon(self) -> Lexicon:
@@ -47,6 +52,8 @@ class Inputs:
         return DefaultConfig.from_settings(self.spark, self.tables.bot_settings)
 
     def messages(self, columns: list[str] | None = None) -> DataFrame:
+        if self.messages_unique:
+            return self.tables.chat_messages.select(*(columns or MESSAGE_COLUMNS))
         return distinct_messages(self.tables.chat_messages, columns)
 
     def members(self) -> DataFrame:

@@ -8,6 +8,7 @@ from modsift.operators.config import DefaultConfig, fold_guild_commands
 from modsift.operators.decisions import decide
 from modsift.operators.lexicon import Lexicon
 from modsift.operators.similarity import TemplateIndex, best_template
+from modsift.plans.context import Inputs
 from modsift.plans.detection import payloads_from
 from tests.helpers import T0, message, table
 
@@ -154,3 +155,12 @@ def test_alert_payload_body(spark):
                                 "**Action:** Flagged for review")
     color, body = got[3]
     assert color == "blurple" and body.startswith("**13**\n> " + "x" * 1797 + "...")
+
+
+def test_unique_messages_skip_dedup(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    dedup = Inputs(spark, base).messages()
+    unique = Inputs(spark, base, messages_unique=True).messages()
+    assert "Aggregate" in dedup._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in unique._jdf.queryExecution().optimizedPlan().toString()
+    assert dedup.count() == unique.dropDuplicates(["message_id"]).count()
