@@ -1,0 +1,38 @@
+"""Tables written once to the shared folder, so that later steps neither recompute them nor depend on one executor."""
+
+from __future__ import annotations
+
+import atexit
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from modsift.session import checkpoint_root
+
+_written: list[tuple[SparkSession, str]] = []
+
+
+def _remove_written() -> None:
+    """Remove the folders that this process wrote; a session that has already ended keeps them."""
+    while _written:
+        spark, path = _written.pop()
+        if spark.sparkContext._jsc is None:
+            continue
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+atexit.register(_remove_written)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read back; removed when the process ends.
+
+    A stored table has a known size, so the planner can broadcast it when it
+    is small and split its hot partitions when it is not.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    _written.append((spark, path))
+    return spark.read.schema(df.schema).parquet(path)
