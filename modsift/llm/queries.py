@@ -6,14 +6,17 @@ whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modsift.llm import chat, mixing, quality, shards, spans, url_rules
+from modsift.llm import chat, jaccard, mixing, neighbours, packing, quality, shards, spans, surrogates, url_rules
 
 SHARDS = 24
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 SITE_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+TOKENIZER, END_ID = "word_bpe_49k.json", 2
 # Words in host names that mark sites of no use for training.
 HOST_WORDS = ["adult", "casino", "farm", "pills", "porn", "spam", "torrent", "warez"]
 
@@ -75,3 +78,37 @@ def remove_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return spans.remove_repeated_spans(docs, window=13).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every vector whose id is divisible by 20."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def tokenizer_path() -> str:
+    """The tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of 4096-token sequences."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return packing.pack(packing.tokenised_pieces(docs, tokenizer_path(), END_ID))
+
+
+def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates, and how many each had."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogate_key())
+
+
+def surrogate_key() -> bytes:
+    """The key of all surrogates: SURROGATE_KEY, or a fixed one so that trial runs agree."""
+    return os.environ.get("SURROGATE_KEY", "not a secret").encode()
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: sets of 4-word shingles that agree by 85 percent or more."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return jaccard.link_similar(docs, shingle=4, percent=85)

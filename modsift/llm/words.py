@@ -37,9 +37,11 @@ def _up_to(n: int) -> list[np.ndarray]:
 
 @dataclass
 class Words:
-    """``hashes`` of all words of some texts; text k has the words ``bounds[k]`` to ``bounds[k + 1]``."""
+    """``hashes`` and byte positions of all words of some texts; text k has the words ``bounds[k]`` to ``bounds[k + 1]``."""
 
     hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
     bounds: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
@@ -100,4 +102,4 @@ def words_of(texts: pa.ChunkedArray | pa.Array, lower: bool = False) -> Words:
         a = starts[i:j] - base
         hashes[i:j] = (sums[ends[i:j] - base] - sums[a]) * inverse[a]
         i = j
-    return Words(mixed(hashes), np.searchsorted(starts, offsets), data, offsets)
+    return Words(mixed(hashes), starts, ends, np.searchsorted(starts, offsets), data, offsets)
