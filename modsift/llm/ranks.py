@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BIN = 50_000
+ROWS_PER_BIN = 5_000
 
 
 def numbered(rows: DataFrame, group: str, key: str, name: str, rows_per_bin: int = ROWS_PER_BIN) -> DataFrame:
