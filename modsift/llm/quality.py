@@ -95,8 +95,8 @@ def noise_rules(text: Column) -> dict[str, Column]:
 
 
 def cascade_order(docs: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of ``rules`` by rejected share per second, measured one by one on ``sample_rows`` documents."""
-    sample = stored(docs.limit(sample_rows))
+    """Names of ``rules`` by rejected share per second, measured one by one on about ``sample_rows`` documents."""
+    sample = stored(docs.sample(min(1.0, sample_rows / max(1, docs.count())), seed=1))
 
     def measured(condition: Column) -> tuple[float, int]:
         begun = time.perf_counter()
