@@ -47,6 +47,15 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, "(?U)^" + WS + "+|" + WS + "+$", "")
 
 
+def decimal_number(c: Column) -> Column:
+    """A number written in decimal digits, with or without exponent, as double; null for any other text.
+
+    A plain cast would also take Java's number suffixes ("12d") and words such as NaN.
+    """
+    v = strip_ws(c)
+    return F.when(v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), v.try_cast("double"))
+
+
 def is_blank(c: Column) -> Column:
     """True when null, empty or only whitespace."""
     return c.isNull() | (F.length(strip_ws(c)) == 0)

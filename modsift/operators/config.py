@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modsift.functions.text import strip_ws
+from modsift.functions.text import decimal_number, strip_ws
 from modsift.operators import decisions as D
 
 # Known setting keys and how each is typed.
@@ -53,9 +53,13 @@ def parse_bool(value: Column, default: bool) -> Column:
 def parse_optional_int(value: Column) -> tuple[Column, Column]:
     """(value, valid): blank gives (null, true); non-integer gives (null, false)."""
     v = strip_ws(value)
-    ok = v.rlike(INTEGER_TEXT)
+    number = F.when(v.rlike(INTEGER_TEXT), v.try_cast("bigint"))  # null beyond 64 bits
     blank = value.isNull() | (v == "")
-    return F.when(ok, v.try_cast("bigint")), blank | ok
+    return number, blank | number.isNotNull()
+
+
+def _is_bigint(v: Column) -> Column:
+    return v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull()
 
 
 def parse_id_list(value: Column) -> tuple[Column, Column]:
@@ -65,9 +69,9 @@ def parse_id_list(value: Column) -> tuple[Column, Column]:
         lambda p: p != "",
     )
     ids = F.array_sort(F.array_distinct(F.transform(
-        F.filter(pieces, lambda p: p.rlike(INTEGER_TEXT)), lambda p: p.try_cast("bigint")
+        F.filter(pieces, _is_bigint), lambda p: p.try_cast("bigint")
     )))
-    valid = F.forall(pieces, lambda p: p.rlike(INTEGER_TEXT))
+    valid = F.forall(pieces, _is_bigint)
     return ids, valid
 
 
@@ -83,8 +87,11 @@ def typed_settings(spark: SparkSession, settings: DataFrame) -> DataFrame:
     for key, default in BOOL_SETTINGS.items():
         bool_value = F.when(k == key, parse_bool(v, default)).otherwise(bool_value)
     int_v, int_ok = parse_optional_int(v)
+    # Thresholds are compared with scores, which are 32-bit.
+    fits = ~k.endswith("_THRESHOLD") | int_v.isNull() | int_v.between(-(1 << 31), (1 << 31) - 1)
+    int_v, int_ok = F.when(fits, int_v), int_ok & fits
     ids_v, ids_ok = parse_id_list(v)
-    dbl = strip_ws(v).try_cast("double")
+    dbl = decimal_number(v)
     double_value = F.lit(None).cast("double")
     double_ok = F.lit(True)
     for key, default in DOUBLE_SETTINGS.items():

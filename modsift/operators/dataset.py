@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from modsift.functions.text import dedup_key, is_blank, strip_ws
 from modsift.operators.ordered import global_rank
@@ -41,7 +42,10 @@ def standardize(raw: DataFrame) -> DataFrame:
     if missing:
         raise MissingColumns(f"labelled data lacks required columns: {missing}")
     meta = [c for c in METADATA_COLUMNS if c in raw.columns]
-    return raw.select("row_id", F.col("msg_content").alias("text"), F.col("lable").alias("label"), *meta)
+    label = F.col("lable")
+    if isinstance(raw.schema["lable"].dataType, NumericType):  # 1.0 means the same as 1
+        label = F.when(label == 1, "1").when(label == 0, "0").otherwise(label.cast("string"))
+    return raw.select("row_id", F.col("msg_content").alias("text"), label.alias("label"), *meta)
 
 
 def label_to_binary(label: Column) -> Column:

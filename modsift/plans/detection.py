@@ -13,7 +13,7 @@ from modsift.functions.text import humanize_label, is_blank, strip_ws, truncate_
 from modsift.operators import detection as det
 from modsift.operators.config import thresholds_columns
 from modsift.operators.decisions import decide
-from modsift.operators.reports import report_counts_by_guild
+from modsift.operators.reports import report_counts_by_guild, report_decisions
 from modsift.operators.approx_similarity import template_scorer
 from modsift.plans.context import MESSAGE_COLUMNS, Inputs
 
@@ -204,6 +204,29 @@ def alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts_from(with_action_taken(detections(ctx), ctx.tables.delete_attempts))
 
 
+def report_alerts_from(ctx: Inputs, accepted: DataFrame) -> DataFrame:
+    """One review alert per accepted report whose guild has a review channel.
+
+    Each reported message is detected once, as if it had a single report.
+    """
+    reported = accepted.select("message_id", "guild_id").distinct().withColumn("reports", F.lit(1))
+    messages = ctx.messages().join(reported.select("message_id"), "message_id", "left_semi")
+    found = det.detect(messages, ctx.members(), ctx.guild_config(), ctx.defaults, ctx.lexicon, ctx.service_author_id,
+                       report_counts=reported)
+    shown = found.withColumn("action", F.lit("review")).withColumn("action_taken", F.lit("reported"))
+    alerts = alerts_from(shown).join(found.select("message_id", humanize_label(F.col("reason")).alias("rule")), "message_id")
+    return accepted.select("report_id", "message_id").join(alerts, "message_id").select(
+        "report_id", "message_id", "alert_channel_id", F.lit("review").alias("action"), "action_taken", "header", "rule",
+        "key_signals", "preview")
+
+
+def report_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moderator alerts for accepted member reports, always as review."""
+    ctx = Inputs(spark, base_dir)
+    d = report_decisions(ctx.tables.report_stream, ctx.messages(["message_id", "guild_id", "channel_id", "content"]))
+    return report_alerts_from(ctx, d.where("accepted"))
+
+
 # Display labels of actions taken; others are humanised.
 ACTION_TAKEN_LABELS = {
     "deleted": "Blocked",

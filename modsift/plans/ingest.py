@@ -24,10 +24,10 @@ def _checked(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reject_reason", reason)
 
 
-def clean_messages(raw: DataFrame) -> DataFrame:
+def clean_messages(raw: DataFrame, columns: list[str] = TABLE_COLUMNS) -> DataFrame:
     """One row per message_id with all required fields; repeated deliveries (identical rows) collapse."""
     ok = _checked(raw).where(F.col("reject_reason").isNull())
-    return ok.select(*TABLE_COLUMNS).dropDuplicates(["message_id"]).withColumn("created_date", utc_date(F.col("created_at")))
+    return ok.select(*columns).dropDuplicates(["message_id"]).withColumn("created_date", utc_date(F.col("created_at")))
 
 
 def rejected_messages(raw: DataFrame) -> DataFrame:
@@ -41,11 +41,13 @@ def ingest_chat_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_ingested(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write the message table partitioned by created_date and the rejects beside it.
+    """Write the message table, with all columns, partitioned by created_date, and the rejects beside it.
 
     Both outputs are replaced as a whole from the complete input, so a rerun
     (also after a failed run) leaves exactly one copy of every message.
     """
     raw = read_table(spark, base_dir, "chat_messages")
-    clean_messages(raw).write.mode("overwrite").partitionBy("created_date").parquet(f"{out_dir}/messages")
+    # By range, so that a date's rows lie in few files, and a busy date in several tasks.
+    clean_messages(raw, raw.columns).repartitionByRange("created_date", "message_id") \
+        .write.mode("overwrite").partitionBy("created_date").parquet(f"{out_dir}/messages")
     rejected_messages(raw).write.mode("overwrite").parquet(f"{out_dir}/rejects")

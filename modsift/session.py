@@ -37,12 +37,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and materialised intermediates.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder
-    already set on the context); only when neither is set (a local run) a
-    fresh private folder is created and registered.
+    already set on the context); only when neither is set a local run
+    creates and registers a fresh private folder; a cluster has to name one.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="modsift-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(d)

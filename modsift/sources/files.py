@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from modsift.sources.tables import SCHEMAS
+
 # Cell texts that CSV exports use for a missing value (matched after trimming, case-blind).
 MISSING_MARKERS = ["", "na", "n/a", "nan", "null", "none", "<na>", "#n/a", "-nan", "-na", "#na", "nil"]
 
@@ -33,21 +35,31 @@ def load_splits(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet"
 def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.csv`` file of a folder (header row, quoted multi-line cells), tagged ``_source_file``.
 
+    Each file is read by its own header, and columns are united by name.
+
     Cells whose trimmed, lower-cased text is a missing-value marker become
     null.  Raises ``FileNotFoundError`` when the folder has no CSV file.
     """
-    try:
-        df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-              .option("pathGlobFilter", "*.csv").csv(folder))
-    except Exception as exc:
-        raise FileNotFoundError(f"no CSV files under {folder}") from exc
-    if not df.columns:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path").collect()
+    if not files:
         raise FileNotFoundError(f"no CSV files under {folder}")
-    cleaned = [
-        F.when(F.lower(F.trim(F.col(c))).isin(MISSING_MARKERS), F.lit(None)).otherwise(F.col(c)).alias(c)
-        for c in df.columns
-    ]
-    return df.select(*cleaned, F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("_source_file"))
+
+    def cleaned(path: str) -> DataFrame:
+        df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+        present = [F.when(~F.lower(F.trim(c)).isin(MISSING_MARKERS), F.col(c)).alias(c) for c in df.columns]
+        return df.select(*present, F.lit(path.rpartition("/")[2]).alias("_source_file"))
+
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [cleaned(f["path"]) for f in sorted(files)])
+
+
+def labelled_rows(loaded: DataFrame, tag: str) -> DataFrame:
+    """Loaded files in the layout of the labelled corpus: ``tag`` becomes ``source_split``, rows get a ``row_id``.
+
+    Ids follow the files in the order of their tags and the rows in each, as
+    long as the files stay the same.
+    """
+    known = [c for c in SCHEMAS["labelled_messages"].names if c in loaded.columns]
+    return loaded.select(F.monotonically_increasing_id().alias("row_id"), F.col(tag).alias("source_split"), *known)
 
 
 TEMPLATE_LIST = T.ArrayType(T.StructType([T.StructField("category", T.StringType()),

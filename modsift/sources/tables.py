@@ -8,6 +8,7 @@ silently changing a join key's type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L = T.LongType()
@@ -79,6 +80,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled corpus with the declared columns that its files have, so that a missing one can be told.
+
+    Labels keep their type, because some publishers store them as numbers.
+    """
+    df = spark.read.parquet(table_path(base_dir, "labelled_messages"))
+    return df.select(*[
+        F.col(f.name) if f.name == "lable" else F.col(f.name).cast(f.dataType).alias(f.name)
+        for f in SCHEMAS["labelled_messages"] if f.name in df.columns])
+
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Open a folder of parquet files of table ``name`` as a streaming source."""
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -95,6 +107,8 @@ class Tables:
         self.base_dir = base_dir
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name == "labelled_messages":
+            return read_labelled(self.spark, self.base_dir)
         if name in SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)

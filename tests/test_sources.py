@@ -25,7 +25,7 @@ def test_load_splits_unions_by_name(spark, tmp_path):
 def test_load_csv_folder(spark, tmp_path):
     # Made-up export rows: a quoted multi-line text and missing-value markers.
     (tmp_path / "part1.csv").write_text('lable,msg_content\nscam,"line one\nline two"\nNA,hello\n')
-    (tmp_path / "part2.csv").write_text("lable,msg_content\n ham ,None\nnot scam,  null \n")
+    (tmp_path / "part2.csv").write_text("msg_content,lable\nNone, ham \n  null ,not scam\n")
     (tmp_path / "notes.txt").write_text("ignored")
     df = load_csv_folder(spark, str(tmp_path))
     rows = {(r["_source_file"], r["lable"], r["msg_content"]) for r in df.collect()}

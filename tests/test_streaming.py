@@ -6,13 +6,16 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from modsift.operators import feedback as fb
 from modsift.plans import config as config_plan
 from modsift.plans import detection, ingest
 from modsift.plans import feedback as feedback_plan
 from modsift.plans import jobs as batch_jobs
+from modsift.plans import streams
 from modsift.plans.context import Inputs
+from modsift.sources.tables import SCHEMAS, read_table
 from modsift.streaming import jobs
 from tests.compare import spark_rows
 from tests.helpers import message, table
@@ -101,6 +104,28 @@ def test_batch_writers(spark, base, tmp_path):
     assert kinds["pending_candidate"] == detection.pending_candidates(spark, base).count()
     assert kinds["user_report"] == feedback_plan.report_intake(spark, base).where("accepted").count()
     assert spark.read.parquet(f"{out}/feedback_records").count() == feedback_plan.feedback_records(spark, base).count()
+    assert spark.read.parquet(f"{out}/report_alerts").count() == detection.report_alerts(spark, base).count()
+
+    def folded():
+        events = spark.read.schema(SCHEMAS["feedback_events"]).parquet(f"{out}/feedback_log")
+        assert events.where("seq IS NULL OR event_ts IS NULL").isEmpty()
+        return events.count(), fb.fold_records(events).agg(F.count("*"), F.sum("report_count")).first()
+
+    rows, records = folded()
+    assert records[0] >= kinds["pending_candidate"]
+    batch_jobs.write_detections(spark, base, out)
+    batch_jobs.write_report_intake(spark, base, out)
+    assert folded() == (rows, records)
+
+
+def test_streams_read_a_table_of_several_files(spark, base, tmp_path):
+    folder = str(tmp_path / "tables")
+    for name in SCHEMAS:
+        read_table(spark, base, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    got = streams.stream_guild_config(spark, folder)
+    want = config_plan.guild_config(spark, folder)
+    assert got.count() == want.select("guild_id").distinct().count() > 0
+    assert streams.stream_feedback_records(spark, folder).count() == feedback_plan.feedback_records(spark, folder).count() > 0
 
 
 def test_ingest_is_idempotent_and_quarantines(spark, tmp_path):

@@ -7,11 +7,12 @@ from modsift.functions import text as T
 
 # Message texts below are made up for the test.
 NORMALIZE_CASES = [
-    ("  LIMITED   Offer\nTonight  ", "limited offer tonight"),
-    ("Hey@everyone I’m selling a Mac Book Pro first-come, first-served",
-     "hey @everyone im selling a macbook pro first come first served"),
-    ('@here"Just upgraded — ping me if you’re keen', "@here just upgraded ping me if youre keen"),
-    ("🎉 Hi 👋 @everyone 🎁 Mac  Book 💻", "hi @everyone macbook"),
+    ("O‘Neil‛s `tea`", "oneils tea"),
+    ("“a„b‟", "a b"),
+    ("ZEBRA", "zebra"),
+    ("ping@here,now@everyone", "ping @here now @everyone"),
+    ("one‒two--three", "one two three"),
+    ("mac\t\nbook", "macbook"),
     ("MAC BOOK and macbooks", "macbook and macbooks"),
     ("@hereafter stays glued", "@hereafter stays glued"),
     ("x@herey", "x@herey"),
