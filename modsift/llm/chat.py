@@ -81,7 +81,7 @@ def format_conversations(messages: DataFrame, branches: int | None = None) -> Da
     return out.select("tree", "leaf", "n_turns", F.array_join("_turns.said", "").alias("formatted"), "loss_spans")
 
 
-def parsed_turns(formatted: Column) -> Column:
+def parsed_turns(formatted: Column | str) -> Column:
     """The (role, text) turns that a formatted conversation holds."""
     def quoted(mark: str) -> str:
         return mark.replace("|", r"\|")

@@ -71,12 +71,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 64
     gives at least ``share`` of the block (and ``k`` + 1) as candidates.  Data
     with clusters need a far smaller share than data without any.  A query is
     never its own neighbour; ties go to the smaller id.  Vectors that are null,
-    zero or hold null or non-finite components take no part.
+    zero or hold null or non-finite components take no part, nor do null ids.
     """
     def usable(rows: DataFrame) -> DataFrame:
         v = F.col(vector_col).cast("array<double>")
         sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-        return rows.where(sound).select(F.col(id_col).cast("bigint").alias("id"), v.alias("vector"))
+        return rows.where(sound & F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), v.alias("vector"))
 
     base, asked = stored(usable(vectors)), stored(usable(queries))
     blocks, groups = (max(1, -(-x.count() // block_rows)) for x in (base, asked))

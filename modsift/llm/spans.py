@@ -13,6 +13,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from modsift.llm.repeats import chunked, keys_of, looked_up, outer_occurrences, shared_keys, unpacked
@@ -31,6 +32,11 @@ def _anchors(words: Words, window: int, buckets: int) -> tuple[np.ndarray, np.nd
     return starts[on], keys_of(hashes[on], buckets)
 
 
+def _ids(table: pa.Table) -> np.ndarray:
+    """Document ids; a null one counts as larger than all others."""
+    return pc.fill_null(table["doc_id"], np.iinfo("i8").max).to_numpy()
+
+
 def _earliest(table: pa.Table) -> pa.Table:
     """Of one bucket: for each chunk the windows that several documents hold, with the smallest id among these."""
     hashes = [np.frombuffer(x, "u8") for x in table["hashes"].to_pylist()]
@@ -55,7 +61,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_
 
     A word goes if a window of ``window`` words (more than 7) over it also
     starts in a document with a smaller id.  Windows are judged on the texts as
-    given.  A null text has no words; of rows with one id none counts as
+    given.  A null text has no words; a null id counts as the largest; of rows with one id none counts as
     earlier.  Windows are compared by 64-bit hashes.
     """
     rows, buckets = chunked(docs, id_col, text_col)
@@ -81,7 +87,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_
         bucket = (hashes[outer] % np.uint64(buckets)).astype("i8")
         outer = outer[np.argsort(bucket, kind="stable")]
         edges = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
-        ids = by_id["doc_id"].to_numpy()[owner[outer]] if len(outer) else np.empty(0, "i8")
+        ids = _ids(by_id)[owner[outer]] if len(outer) else np.empty(0, "i8")
         full = np.flatnonzero(np.diff(edges))
         return pa.table({
             "bucket": pa.array(full, pa.int64()), "chunk": pa.array([key[0].as_py()] * len(full), pa.int64()),
@@ -89,7 +95,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_
             "docs": pa.array([ids[edges[b]:edges[b + 1]].astype("i8").tobytes() for b in full], pa.binary())})
 
     def kept(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
-        words, ids = words_of(table["text"]), table["doc_id"].to_numpy()
+        words, ids = words_of(table["text"]), _ids(table)
         values = np.concatenate([np.empty(0, "u8"), *(np.frombuffer(x, "u8") for x in answers["hashes"].to_pylist())])
         lowest = np.concatenate([np.empty(0, "i8"), *(np.frombuffer(x, "i8") for x in answers["docs"].to_pylist())])
         order = np.argsort(values)
