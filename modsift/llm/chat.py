@@ -33,6 +33,7 @@ def root_paths(nodes: DataFrame) -> DataFrame:
     distance, so a path of a thousand replies takes ten joins.  Nodes on a
     reply cycle hang on no root: the leaves below them give no path.
     """
+    nodes = stored(nodes)
     known = nodes.select("tree", F.col("node").alias("parent"))
     links = [stored(nodes.select("tree", "node", F.col("parent").alias("above"))
                     .join(known.withColumnRenamed("parent", "above"), ["tree", "above"]))]
@@ -49,7 +50,7 @@ def root_paths(nodes: DataFrame) -> DataFrame:
     for k in reversed(range(len(links))):
         higher = paths.join(links[k], ["tree", "node"]).select(
             "tree", "leaf", F.col("above").alias("node"), (F.col("up") + 2 ** k).alias("up"))
-        paths = paths.unionByName(higher)
+        paths = stored(paths.unionByName(higher))  # else every step would plan all earlier ones twice
     return paths
 
 
