@@ -18,17 +18,19 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from functools import lru_cache
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modsift.functions.text import normalize_text
-from modsift.operators.similarity import HIGHLY_SIMILAR_THRESHOLD, SIMILAR_REASONS, SIMILAR_THRESHOLD, template_catalog
+from modsift.operators.similarity import (
+    HIGHLY_SIMILAR_THRESHOLD, SIMILAR_REASONS, SIMILAR_THRESHOLD, TemplateIndex, best_template, template_catalog)
 
-MAX_TEMPLATES = 5000
+MAX_TEMPLATES = 5000  # more are matched by the exact joins
 NGRAM_SIZES = (3, 4, 5)
 OUTPUT_SCHEMA = "message_id long, max_similarity double, matched_category string, reasons array<string>"
 
@@ -102,11 +104,12 @@ def _reasons(s: float) -> list[str]:
     return []
 
 
-def _template_spec(templates: DataFrame) -> tuple[tuple[int, str, str], ...]:
+def _template_spec(templates: DataFrame, limit: int) -> tuple[tuple[int, str, str], ...] | None:
+    """All templates, or nothing where there are more than ``limit``."""
     rows = template_catalog(templates).select("template_idx", "category", "normalized").orderBy("template_idx") \
-        .take(MAX_TEMPLATES + 1)
-    if len(rows) > MAX_TEMPLATES:
-        raise ValueError(f"more than {MAX_TEMPLATES} templates; use the exact matcher")
+        .take(limit + 1)
+    if len(rows) > limit:
+        return None
     return tuple((r["template_idx"], r["category"], r["normalized"] or "") for r in rows)
 
 
@@ -116,9 +119,12 @@ def _index_for(spec: tuple[tuple[int, str, str], ...]) -> _Index:
     return _Index(list(spec))
 
 
-def approximate_best_template(messages: DataFrame, templates: DataFrame, text_col: str = "content") -> DataFrame:
+def approximate_best_template(messages: DataFrame, templates: DataFrame, text_col: str = "content",
+                              limit: int = MAX_TEMPLATES) -> DataFrame:
     """(message_id, max_similarity, matched_category, reasons) per message, scored batch by batch."""
-    spec = _template_spec(templates)
+    spec = _template_spec(templates, limit)
+    if spec is None:
+        return best_template(messages, TemplateIndex(templates), text_col).drop("matched_template_idx")
 
     def score(batches):
         index = _index_for(spec)
@@ -136,14 +142,21 @@ def approximate_best_template(messages: DataFrame, templates: DataFrame, text_co
     return texts.mapInPandas(score, OUTPUT_SCHEMA)
 
 
-def template_scorer(templates: DataFrame):
+def template_tier(templates: DataFrame, limit: int = MAX_TEMPLATES) -> dict[str, Callable]:
+    """The argument that turns on the template tier of ``detect``: a scorer in the row, or joins above ``limit`` templates."""
+    spec = _template_spec(templates, limit)
+    if spec is None:
+        index = TemplateIndex(templates)
+        return {"template_match": lambda messages: best_template(messages, index)}
+    return {"template_scorer": _scorer(spec)}
+
+
+def _scorer(spec: tuple[tuple[int, str, str], ...]) -> Callable[[Column], Column]:
     """Column function: normalised text -> struct<max_similarity, matched_category>, null for null input.
 
     Used inside the detection projection on the gated rows only (others pass
     null), so the template tier needs no join and no second pass over messages.
     """
-    spec = _template_spec(templates)
-
     @F.pandas_udf("struct<max_similarity double, matched_category string>")
     def score(texts: pd.Series) -> pd.DataFrame:
         index = _index_for(spec)

@@ -37,6 +37,10 @@ DETECTION_COLUMNS = [
 ]
 
 
+def has_mention() -> Column:
+    return F.coalesce(F.col("mentions_everyone"), F.lit(False)) | (F.coalesce(F.size("mention_ids"), F.lit(0)) > 0)
+
+
 def message_features(messages: DataFrame, members: DataFrame) -> DataFrame:
     """Author and content features; members joined on (guild_id, author_id), left outer."""
     mem = members.select(
@@ -54,8 +58,7 @@ def message_features(messages: DataFrame, members: DataFrame) -> DataFrame:
         "member_join_age_seconds": (created - F.unix_micros("_m_joined")) / F.lit(1e6),
         "message_length": F.length(F.coalesce(F.col("content"), F.lit(""))).cast("int"),
         "has_link": has_link(F.col("content")),
-        "has_mention": F.coalesce(F.col("mentions_everyone"), F.lit(False))
-        | (F.coalesce(F.size("mention_ids"), F.lit(0)) > 0),
+        "has_mention": has_mention(),
         "num_roles": F.when(present, F.greatest(F.size("_m_roles") - 1, F.lit(0))).cast("int"),
         "author_role_ids": F.when(present, F.col("_m_roles")).otherwise(F.array().cast("array<bigint>")),
     }).drop("_m_guild", "_m_user", "_m_joined", "_m_roles", "_m_present")
@@ -73,9 +76,16 @@ def eligibility(service_author_id: int | None = None) -> tuple[Column, Column]:
     return reason.isNull(), reason
 
 
-def screened(messages: DataFrame, members: DataFrame, lexicon: Lexicon, service_author_id: int | None = None) -> DataFrame:
-    """Messages with features, eligibility, signal flags, screen reasons and the rule score columns."""
-    f = message_features(messages, members).withColumn("normalized", normalize_text(F.col("content")))
+def screened(messages: DataFrame, members: DataFrame | None, lexicon: Lexicon,
+             service_author_id: int | None = None) -> DataFrame:
+    """Messages with features, eligibility, signal flags, screen reasons and the rule score columns.
+
+    Signals depend on the message alone; without ``members`` there is no join, and the score knows nothing of its author.
+    """
+    f = message_features(messages, members) if members is not None else messages.withColumns({
+        "has_link": has_link(F.col("content")), "has_mention": has_mention(),
+        "member_join_age_seconds": F.lit(None).cast("double"), "num_roles": F.lit(None).cast("int")})
+    f = f.withColumn("normalized", normalize_text(F.col("content")))
     eligible, reason = eligibility(service_author_id)
     f = f.withColumns({"eligible": eligible, "ineligible_reason": reason})
     f = S.with_signal_flags(f, lexicon)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from modsift.functions.text import is_blank
 from modsift.operators.ordered import carry_forward
+from modsift.sources.stored import stored
 
 KINDS = ["pending_candidate", "user_report", "confirm", "ignore", "confirmed_label"]
 LABEL_KINDS = ["confirm", "confirmed_label"]
@@ -62,7 +63,8 @@ def fold_records(events: DataFrame) -> DataFrame:
     e = accepted(events)
     kind = F.col("kind")
     creating_kind = kind.isin("pending_candidate", "confirmed_label", "user_report")
-    first = e.where(creating_kind).groupBy("message_id").agg(F.min("seq").alias("_first_seq"))
+    # Aggregates are stored before they meet the events, so that Spark can split a message that has very many.
+    first = stored(e.where(creating_kind).groupBy("message_id").agg(F.min("seq").alias("_first_seq")))
     e = e.join(first, "message_id", "left")
     is_creating = kind.isin("pending_candidate", "confirmed_label") | (
         (kind == "user_report") & (F.col("seq") == F.col("_first_seq")))
@@ -70,11 +72,11 @@ def fold_records(events: DataFrame) -> DataFrame:
 
     # Per-message state from confirms and ignores.
     ci = kind.isin("confirm", "ignore")
-    touch = e.where(ci).groupBy("message_id").agg(
+    touch = stored(e.where(ci).groupBy("message_id").agg(
         F.max_by(F.struct("seq", "kind", "actor_id", "event_ts"), "seq").alias("_last_ci"),
         F.max_by(F.struct("seq", "label"), F.when(kind == "confirm", F.col("seq"))).alias("_last_confirm"),
         F.max_by(F.struct("seq", "reason"), F.when(F.col("reason").isNotNull(), F.col("seq"))).alias("_last_reason"),
-    )
+    ))
 
     # Reports that create nothing attach to the newest earlier record.
     stream = e.where(F.col("_creating") | (kind == "user_report")).select(

@@ -14,9 +14,9 @@ def report_decisions(reports: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per report: accepted or the first failed check, and the feedback event it becomes.
 
     Checks in order: the report was made in a guild; the message exists; the
-    message is in that same guild; the message has non-blank text.  A
-    message reported very many times is a hot key on the right side of a
-    left join; Spark's skew handling splits the hot report partition.
+    message is in that same guild; the message has non-blank text.  Pass
+    ``messages`` as a stored table: beside an aggregate Spark can't split the
+    reports of a message that was reported very many times.
     """
     msg = messages.select(
         F.col("message_id").alias("_msg_id"), F.col("guild_id").alias("_msg_guild"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modsift.functions.text import names_where, phone_contact
-from modsift.operators.lexicon import Lexicon
+from modsift.operators.lexicon import CATEGORIES, MATCHES, Lexicon
 
 # Signal names in the order reasons are listed (after the keyword reasons).
 SIGNAL_ORDER = [
@@ -84,7 +84,8 @@ def with_signal_flags(
 ) -> DataFrame:
     """Add one boolean column per signal plus ``_kw_reasons`` (keyword reasons in lexicon order)."""
     n = F.col(normalized)
-    hit = {c: lexicon.contains_any(n, c) for c in lexicon.phrases}
+    df = lexicon.looked_up(df, normalized)
+    hit = {c: lexicon.contains_any(n, c) for c in CATEGORIES}
     phone = phone_contact(F.col(raw), n)
     mass = n.contains("@everyone") | n.contains("@here")
     cols = {
@@ -98,10 +99,9 @@ def with_signal_flags(
         "high_value_item", "giveaway_language", "free_offer", "dm_request", "urgency_phrase",
         "emotional_need_framing", "recently_upgraded_framing", "condition_framing",
     ):
-        cols[c] = hit.get(c, F.lit(False))
-    kw = lexicon.phrases.get("keyword", [])
-    kw_reasons = F.array_distinct(names_where([(n.contains(p), "keyword:" + p) for p in kw]))
-    out = df.withColumns({FLAG_PREFIX + k: v for k, v in cols.items()} | {"_kw_reasons": kw_reasons})
+        cols[c] = hit[c]
+    out = df.withColumns({FLAG_PREFIX + k: v for k, v in cols.items()}
+                         | {"_kw_reasons": lexicon.labelled(n, "keyword")})
     return out.withColumns({
         FLAG_PREFIX + "high_value_giveaway_dm_pattern":
             flag("high_value_item") & flag("giveaway_language") & flag("dm_request"),
@@ -159,4 +159,4 @@ def risk_level(score: Column) -> Column:
 
 
 def drop_flags(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(FLAG_PREFIX)], "_kw_reasons")
+    return df.drop(*[c for c in df.columns if c.startswith(FLAG_PREFIX)], "_kw_reasons", MATCHES)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from modsift.functions.text import normalize_text
 from modsift.operators.config import DefaultConfig, fold_guild_commands
 from modsift.operators.lexicon import Lexicon
+from modsift.sources.stored import stored
 from modsift.sources.tables import Tables
 
 # Message columns the detection jobs carry.
@@ -56,11 +57,23 @@ class Inputs:
             return self.tables.chat_messages.select(*(columns or MESSAGE_COLUMNS))
         return distinct_messages(self.tables.chat_messages, columns)
 
+    def reported_messages(self) -> DataFrame:
+        """Messages that members reported, as a written table: beside it Spark can split a message with very many reports."""
+        reported = self.tables.report_stream.select("message_id").distinct()
+        found = self.messages(["message_id", "guild_id", "channel_id", "content"])
+        return stored(found.join(reported, "message_id", "left_semi"))
+
     def members(self) -> DataFrame:
         return self.tables.guild_members.select("guild_id", "user_id", "joined_at", "role_ids")
 
     def guild_config(self) -> DataFrame:
         return fold_guild_commands(self.tables.guild_commands, self.defaults)
 
+    @cached_property
+    def stored_config(self) -> DataFrame:
+        """The guild configuration as a written table: small ones are broadcast, and with larger ones Spark can split a
+        guild that has many messages, which it can't beside an aggregate."""
+        return stored(self.guild_config())
+
     def normalized_messages(self) -> DataFrame:
         return self.messages(["message_id", "content"]).withColumn("normalized", normalize_text(F.col("content")))

@@ -14,7 +14,7 @@ from modsift.operators import detection as det
 from modsift.operators.config import thresholds_columns
 from modsift.operators.decisions import decide
 from modsift.operators.reports import report_counts_by_guild, report_decisions
-from modsift.operators.approx_similarity import template_scorer
+from modsift.operators.approx_similarity import template_tier
 from modsift.plans.context import MESSAGE_COLUMNS, Inputs
 
 
@@ -24,7 +24,7 @@ def _not_allowed() -> Column:
 
 
 def _thresholds(ctx: Inputs) -> DataFrame:
-    cfg = ctx.guild_config()
+    cfg = ctx.stored_config
     default = ctx.spark.range(1).select(
         F.lit(None).cast("bigint").alias("guild_id"),
         *[ctx.defaults.literal(n).alias(n) for n in
@@ -49,13 +49,13 @@ def detections(
     model_version: str | None = None,
 ) -> DataFrame:
     """Full detection frame (trace columns plus message and configuration columns)."""
-    scorer = template_scorer(ctx.tables.scam_templates) if templates else None
+    tier = template_tier(ctx.tables.scam_templates) if templates else {}
 
     probs = det.latest_probability(ctx.tables.classifier_scores, model_version) if classifier else None
     counts = report_counts_by_guild(ctx.tables.report_stream) if reports else None
     return det.detect(
-        ctx.messages(), ctx.members(), ctx.guild_config(), ctx.defaults, ctx.lexicon,
-        ctx.service_author_id, template_scorer=scorer, probabilities=probs, report_counts=counts,
+        ctx.messages(), ctx.members(), ctx.stored_config, ctx.defaults, ctx.lexicon,
+        ctx.service_author_id, probabilities=probs, report_counts=counts, **tier,
     )
 
 
@@ -211,7 +211,7 @@ def report_alerts_from(ctx: Inputs, accepted: DataFrame) -> DataFrame:
     """
     reported = accepted.select("message_id", "guild_id").distinct().withColumn("reports", F.lit(1))
     messages = ctx.messages().join(reported.select("message_id"), "message_id", "left_semi")
-    found = det.detect(messages, ctx.members(), ctx.guild_config(), ctx.defaults, ctx.lexicon, ctx.service_author_id,
+    found = det.detect(messages, ctx.members(), ctx.stored_config, ctx.defaults, ctx.lexicon, ctx.service_author_id,
                        report_counts=reported)
     shown = found.withColumn("action", F.lit("review")).withColumn("action_taken", F.lit("reported"))
     alerts = alerts_from(shown).join(found.select("message_id", humanize_label(F.col("reason")).alias("rule")), "message_id")
@@ -223,7 +223,7 @@ def report_alerts_from(ctx: Inputs, accepted: DataFrame) -> DataFrame:
 def report_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moderator alerts for accepted member reports, always as review."""
     ctx = Inputs(spark, base_dir)
-    d = report_decisions(ctx.tables.report_stream, ctx.messages(["message_id", "guild_id", "channel_id", "content"]))
+    d = report_decisions(ctx.tables.report_stream, ctx.reported_messages())
     return report_alerts_from(ctx, d.where("accepted"))
 
 
@@ -292,7 +292,7 @@ def alert_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Colour class and body text (author, quoted message, signals, rule, action) of every alert."""
     ctx = Inputs(spark, base_dir)
     messages = ctx.messages([*MESSAGE_COLUMNS, "author_username", "author_global_name", "author_display_name"])
-    d = det.detect(messages, ctx.members(), ctx.guild_config(), ctx.defaults, ctx.lexicon, ctx.service_author_id)
+    d = det.detect(messages, ctx.members(), ctx.stored_config, ctx.defaults, ctx.lexicon, ctx.service_author_id)
     return payloads_from(with_action_taken(d, ctx.tables.delete_attempts))
 
 

@@ -39,7 +39,7 @@ def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Member reports checked against the reported messages; accepted ones become user_report events."""
     ctx = Inputs(spark, base_dir)
-    d = report_decisions(ctx.tables.report_stream, ctx.messages(["message_id", "guild_id", "channel_id", "content"]))
+    d = report_decisions(ctx.tables.report_stream, ctx.reported_messages())
     return d.select("report_id", "message_id", "accepted", "reject_reason", "kind", "guild_id", "actor_id", "text",
                     "reason")
 

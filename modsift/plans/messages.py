@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from modsift.functions.text import normalize_text, word_count
 from modsift.functions.text import phone_contact as phone_contact_col
 from modsift.operators import detection as det
+from modsift.operators import lexicon as lex
 from modsift.operators.config import with_guild_config
-from modsift.operators.lexicon import phrase_hits_inline
 from modsift.operators.signals import risk_level
 from modsift.plans.context import Inputs
 
@@ -44,7 +44,7 @@ def message_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def phrase_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon categories contained in each message's normalised text, with the matched phrases."""
     ctx = Inputs(spark, base_dir)
-    return phrase_hits_inline(ctx.normalized_messages(), ctx.lexicon)
+    return lex.phrase_hits(ctx.normalized_messages(), ctx.lexicon)
 
 
 def phone_contact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,8 +53,8 @@ def phone_contact(spark: SparkSession, base_dir: str) -> DataFrame:
     return n.select("message_id", phone_contact_col(F.col("content"), F.col("normalized")).alias("phone_contact"))
 
 
-def _screened(ctx: Inputs) -> DataFrame:
-    return det.screened(ctx.messages(), ctx.members(), ctx.lexicon, ctx.service_author_id)
+def _screened(ctx: Inputs, scored: bool = False) -> DataFrame:
+    return det.screened(ctx.messages(), ctx.members() if scored else None, ctx.lexicon, ctx.service_author_id)
 
 
 def message_signals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def cheap_screen(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weighted rule score, risk level and reasons of each triggered message."""
-    s = _screened(Inputs(spark, base_dir)).where(F.col("eligible") & (F.size("signals") > 0))
+    s = _screened(Inputs(spark, base_dir), scored=True).where(F.col("eligible") & (F.size("signals") > 0))
     return s.select(
         "message_id", F.col("rule_score_value").alias("score"),
         risk_level(F.col("rule_score_value")).alias("level"), F.col("rule_reasons").alias("reasons"),
@@ -84,6 +84,6 @@ def trusted_role_bypass(spark: SparkSession, base_dir: str) -> DataFrame:
     f = det.message_features(m, ctx.members()).withColumn("normalized", normalize_text(F.col("content")))
     eligible, _ = det.eligibility(ctx.service_author_id)
     f = f.where(eligible)
-    f = with_guild_config(f, ctx.guild_config(), ctx.defaults)
+    f = with_guild_config(f, ctx.stored_config, ctx.defaults)
     shared = F.array_sort(F.array_intersect(F.col("author_role_ids"), F.col("cfg_trusted_role_ids")))
     return f.select("message_id", (F.size(shared) > 0).alias("bypassed"), shared.alias("matched_roles"))

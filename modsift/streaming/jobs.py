@@ -110,7 +110,7 @@ def run_detection_stream(spark: SparkSession, messages: Source, base_dir: str, p
                          until_done: bool = True):
     """Detect arriving messages; writes detections, pending candidates and alerts under ``paths``."""
     ctx = Inputs(spark, base_dir)
-    handler = detection_handler(spark, paths, ctx.members(), ctx.guild_config(), ctx.defaults, ctx.lexicon,
+    handler = detection_handler(spark, paths, ctx.members(), ctx.stored_config, ctx.defaults, ctx.lexicon,
                                 ctx.tables.delete_attempts)
     return _run(_source(spark, messages, "chat_messages"), handler, paths.checkpoint,
                 until_done)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modsift.operators import detection as det
 from modsift.functions.text import normalize_text
-from modsift.operators.lexicon import Lexicon, phrase_hits_by_join, phrase_hits_inline
+from modsift.operators.lexicon import MAX_INLINE_PHRASES, Lexicon, phrase_hits
 from tests.helpers import T0, message, table
 
 LEXICON = [
@@ -97,6 +97,23 @@ def test_phrase_hits_join_equals_inline(spark):
         "Free Nitro! claim it ASAP", "the bike is like new", "", None, "giving away my laptop for free, DM me"])])
     n = msgs.select("message_id", normalize_text(F.col("content")).alias("normalized"))
     a = {(r["message_id"], r["category"]): r["matched_phrases"] for r in
-         phrase_hits_inline(n, Lexicon.from_table(lex_table)).collect()}
-    b = {(r["message_id"], r["category"]): r["matched_phrases"] for r in phrase_hits_by_join(n, lex_table).collect()}
+         phrase_hits(n, Lexicon.from_table(lex_table)).collect()}
+    b = {(r["message_id"], r["category"]): r["matched_phrases"] for r in
+         phrase_hits(n, Lexicon.from_table(lex_table, limit=1)).collect()}
     assert a == b and a
+
+
+def test_lexicon_too_large_to_compile_gives_the_same_rows(spark, members):
+    rows = [{"phrase_id": i, "category": cat, "phrase": p}
+            for i, (cat, p) in enumerate((c, p) for c, phrases in LEXICON for p in phrases)]
+    # Phrases made up for the test; no message holds them.
+    more = [{"phrase_id": 1000 + i, "category": "keyword", "phrase": f"unused phrase {i}"} for i in range(MAX_INLINE_PHRASES)]
+    msgs = table(spark, "chat_messages", [message(i, **fields) for i, (fields, *_) in CASES.items()])
+
+    def scores(lexicon):
+        found = det.screened(msgs, members, lexicon).select("message_id", "signals", "rule_score_value", "rule_reasons")
+        return sorted(map(tuple, found.collect()))
+
+    large = Lexicon.from_table(table(spark, "phrase_lexicon", rows + more))
+    assert large.table is not None
+    assert scores(large) == scores(Lexicon.from_table(table(spark, "phrase_lexicon", rows)))

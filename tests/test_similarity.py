@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from modsift.functions.text import normalize_text
 from modsift.operators import similarity as sim
-from modsift.operators.approx_similarity import approximate_best_template, ngram_ids
+from modsift.operators.approx_similarity import approximate_best_template, ngram_ids, template_tier
 from tests.helpers import message, table
 
 # Made-up scam-like templates and messages for the test.
@@ -129,3 +129,13 @@ def test_random_texts_against_refit(spark):
         sims = [round(s, 6) for s in refit(m["content"], [t["text"] for t in temps_rows])]
         assert got[m["message_id"]]["max_similarity"] == pytest.approx(max(sims), abs=1e-6)
         assert got[m["message_id"]]["matched_template_idx"] == sims.index(max(sims))
+
+
+def test_more_templates_than_the_hashed_index_takes(spark, frames):
+    temps, msgs = frames
+
+    def found(limit):
+        return {r["message_id"]: r.asDict() for r in approximate_best_template(msgs, temps, limit=limit).collect()}
+
+    assert "template_match" in template_tier(temps, limit=1) and "template_scorer" in template_tier(temps)
+    assert found(1) == found(len(TEMPLATES))
