@@ -117,3 +117,9 @@ def test_lexicon_too_large_to_compile_gives_the_same_rows(spark, members):
     large = Lexicon.from_table(table(spark, "phrase_lexicon", rows + more))
     assert large.table is not None
     assert scores(large) == scores(Lexicon.from_table(table(spark, "phrase_lexicon", rows)))
+
+
+def test_signals_need_no_members(spark, lexicon, scored):
+    msgs = table(spark, "chat_messages", [message(i, **fields) for i, (fields, *_) in CASES.items()])
+    alone = {r["message_id"]: r["signals"] for r in det.screened(msgs, None, lexicon).collect()}
+    assert alone == {r["message_id"]: r["signals"] for r in scored}
