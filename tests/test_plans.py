@@ -1,8 +1,12 @@
 """Plan shapes that the jobs rely on for scale (checked with AQE off so the full physical plan is visible)."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from modsift.operators.config import DefaultConfig, fold_guild_commands, with_guild_config
 from modsift.plans import detection, messages, templates
+from modsift.sources.stored import stored
+from tests.helpers import table
 
 
 @pytest.fixture()
@@ -55,3 +59,29 @@ def test_exact_template_match_single_message_shuffle(no_aqe, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+SPLIT_EARLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+}
+
+
+def test_guild_with_half_of_all_messages_is_split(spark):
+    defaults = DefaultConfig.from_settings(spark, table(spark, "bot_settings", []))
+    commands = table(spark, "guild_commands", [
+        {"seq": g, "guild_id": g, "command": "mode", "option_mode": "protect"} for g in range(1, 40)])
+    msgs = spark.range(0, 40_000, 1, 8).select(
+        F.col("id").alias("message_id"), F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 40).alias("guild_id"))
+    before = {k: spark.conf.get(k, None) for k in SPLIT_EARLY}
+    try:
+        for k, v in SPLIT_EARLY.items():
+            spark.conf.set(k, v)
+        joined = with_guild_config(msgs, stored(fold_guild_commands(commands, defaults)), defaults)
+        assert len(joined.collect()) == 40_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
