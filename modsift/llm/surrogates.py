@@ -27,10 +27,14 @@ EMAIL = re.compile(r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)+")
 SECRET = re.compile(r"""(?i)\b(?:token|secret|password|passwd|api[_-]?key)\b["']?\s*[=:]\s*["']?([\w+/.-]{8,})""")
 NUMBER = re.compile(r"""(?x)(?<![\w.+]) (?:
     (?P<ip> (?:\d{1,3}\.){3}\d{1,3} ) (?!\.?\d)
-  | (?P<card> \d(?:[ -]?\d){12,18} ) (?!\w)
-  | (?P<social> \d{3}-\d{2}-\d{4} ) (?![\w-])
-  | (?P<phone> \+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}
-             | \(\d{3}\)\ ?\d{3}[ .-]\d{4} | \d{3}(?:-\d{3}-|\.\d{3}\.)\d{4} ) (?!\w) )""")
+  # The check digit tells where a card number ends; years begin none.
+  | (?P<card> (?!(?:19|20)\d\d[ -]) \d{4}(?:[ -]?\d){9} | \d{3}(?:[ -]\d{3}){3}[ -]\d{4}(?!\d) )
+  | (?P<social> (?!97[89]-\d\d-\d{4}-) \d{3}-\d{2}-\d{4} ) (?!\w)  # no book number
+  | (?P<phone> \+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}
+             | \+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}
+             | \(\d{3}\)\ ?\d{3}[ .-]\d{4} | \d{3}(?:-\d{3}-|\.\d{3}\.|\ \d{3}\ )\d{4} ) (?!\w) )""")
+GROUP = re.compile(r"[ -]?(\d+)")
+LONG_NUMBER = re.compile(r"(?<![\w.+])\d(?:[ -]?\d){12,18}(?!\w)")
 # Titles before a name, with the gender they tell.
 TITLES = {"Mr": "m", "Herr": "m", "Sr": "m", "Monsieur": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f",
           "Sra": "f", "Mme": "f", "Madame": "f", "Dr": "", "Prof": "", "Г-н": "m", "Г-жа": "f"}
@@ -46,6 +50,42 @@ def luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits)))
 
 
+def card_end(text: str, start: int) -> int | None:
+    """Where the card number that begins at ``start`` ends: after the first group of digits with which the check digit is right.
+
+    Only the last group may have fewer than four digits (three if the first has three), so rows of small numbers are no cards.
+    """
+    digits, end, least = "", start, min(4, len(GROUP.match(text, start)[1]))
+    while (group := GROUP.match(text, end)) and len(digits + group[1]) <= 19:
+        digits, end = digits + group[1], group.end()
+        if len(digits) >= 13 and luhn(digits) % 10 == 0 and not re.match(r"\w", text[end:end + 1]):
+            return end
+        if len(group[1]) < least:
+            break
+    return None
+
+
+def numbers(text: str) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, entity) of the personal numbers in a text, also where other digits stand right beside them."""
+    spans, at = [], 0
+    while m := NUMBER.search(text, at):
+        kind, start, end = m.lastgroup, m.start(), m.end()
+        if kind == "card":
+            end = card_end(text, start)
+        elif kind == "ip" and max(map(int, m[0].split("."))) > 255:
+            end = None
+        if end:
+            spans.append((start, end, kind, m[0] if kind == "ip" else re.sub(r"\D", "", text[start:end])))
+        at = end or start + 1  # the next group of digits may begin a number
+    # What is left between them can be a card number in any other grouping, if it is one as a whole.
+    for a, b in zip([0, *(s[1] for s in spans)], [*(s[0] for s in spans), len(text)]):
+        for m in LONG_NUMBER.finditer(text, a, b):
+            digits = re.sub(r"\D", "", m[0])
+            if luhn(digits) % 10 == 0:
+                spans.append((*m.span(), "card", digits))
+    return spans
+
+
 def found(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, entity) of all personal data in a text, in order and without overlaps."""
     spans = []
@@ -54,11 +94,7 @@ def found(text: str) -> list[tuple[int, int, str, str]]:
     if "=" in text or ":" in text:
         spans += [(*m.span(1), "secret", m[1]) for m in SECRET.finditer(text)]
     if re.search(r"\d", text):
-        for m in NUMBER.finditer(text):
-            kind, digits = m.lastgroup, re.sub(r"\D", "", m[0])
-            if kind == "ip" and max(map(int, m[0].split("."))) > 255 or kind == "card" and luhn(digits) % 10:
-                continue
-            spans.append((*m.span(), kind, m[0] if kind == "ip" else digits))
+        spans += numbers(text)
     names: dict[str, str] = {}
     for m in NAME.finditer(text):
         *given, last = m[2].replace("-", " ").split()

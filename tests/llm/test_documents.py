@@ -166,6 +166,21 @@ def test_surrogates_keep_format_and_identity(spark):
     assert a == b == c != "Byron" and given.endswith("a")
 
 
+# Personal data made up for the test, beside dates, codes and each other; what has to be found stands in brackets.
+CROWDED = ["[4111 1111 1111 1111] 12/27", "[4111 1111 1111 1111] 123", "[4111-1111-1111-1111]-2027", "12 [4111111111111111]",
+           "2024-05-06 [4111 1111 1111 1111] [5500 0000 0000 0004]", "[3782 822463 10005] 1234 [212-555-0143]",
+           "[555-123-4567] [555-987-6543]", "[555-123-4567] 2024-05-06", "7 [212 555 0143] 12", "[212 555 0143] [212 555 0144]",
+           "[+1 212 555 0143] 2024-05-06", "[078-05-1120] [078-05-1121] 2024", "[078-05-1120]-12 [078-05-1121]-[555-123-4567]",
+           "[411 111 111 111 1111] [(212) 555-0143] 5", "978-81-7525-766-5", "10 20 30 40 50 60 70 80 91", "2001 2002 2003 2004 2005 2006"]
+
+
+@pytest.mark.parametrize("marked", CROWDED)
+def test_personal_numbers_beside_other_digits(marked):
+    text = re.sub(r"[][]", "", marked)
+    want = re.findall(r"\[(.*?)\]", marked)
+    assert [text[a:b] for a, b, *_ in surrogates.found(text)] == want
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     entities = spark.createDataFrame([("ip", f"192.0.2.{k}") for k in range(40)], "kind string, entity string")
     taken = surrogates.surrogate(b"test", "ip", "192.0.2.1")  # one entity's surrogate is itself a real address
