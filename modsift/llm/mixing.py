@@ -4,12 +4,15 @@ A source's target divided by its size is the number of copies each of its
 documents should give on average.  The whole part is certain; the fraction is
 the chance of one more copy.  Documents are ranked by random odds divided by
 the odds of that chance, and taken in this order until the words still missing
-are filled: the sample has a fixed size, whatever the draw.  One further document,
-the one that fits the remaining gap best, closes it.
+are filled: the sample has a fixed size, whatever the draw.  Documents with over a
+hundredth of these words are drawn first, the longest before the others, so that
+short ones can fill what they leave.  One further document, the one that fits the
+remaining gap best, closes it.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +50,36 @@ def _odds(p: Column) -> Column:
     return p / (1 - p)
 
 
+def _long_drawn(docs: pd.DataFrame) -> pd.DataFrame:
+    """The long documents of one source that are taken.
+
+    They are drawn in classes of up to twice the length.  Each class fills its
+    share of the words still missing, but no more than these, and no less than
+    the shorter documents need to fill the rest.
+    """
+    docs = docs.assign(_class=[int(n).bit_length() for n in docs["size"]]) \
+        .sort_values(["_class", "_rank", "_row"], ascending=[False, True, True])
+    gap, rest, taken = docs["_missing"].iloc[0], docs["_short_words"].iloc[0] + docs["size"].sum(), []
+    for _, same in docs.groupby("_class", sort=False):
+        words = same["size"].sum()
+        rest -= words
+        share, least, filled, within = gap * words / (words + rest), gap - rest, 0, True
+        for row, size, cut in zip(same["_row"], same["size"], same["_cut"]):
+            if filled + size > gap:
+                continue
+            # The document across the end of the share is taken with the chance of its part inside.
+            within = within and filled + cut * size < share
+            if within or filled < least:
+                taken.append(row)
+                filled += size
+        gap -= filled
+    return docs.loc[docs["_row"].isin(taken), ["_pos", "_row", "size"]]
+
+
+def _uniform(*seeds: Column | str) -> Column:
+    return (F.shiftrightunsigned(F.xxhash64(*seeds), 11) + 0.5) / float(1 << 53)
+
+
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 17,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """One row per document: id, ``size`` in words, ``source_size``, ``target``, ``copies`` and ``taken`` words.
@@ -61,21 +94,33 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")))
     sources = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
                                     weights, share, most))
-    earlier = Window.orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    sources = sources.withColumn("_start", F.coalesce(F.sum("source_size").over(earlier), F.lit(0)))
 
     copies = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
     # Rounding keeps a ratio that is whole but for the last bits from giving a copy too few.
     whole = F.floor(copies + 1e-9)
     chance = F.greatest(copies - whole, F.lit(1e-12))
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    draw = _uniform("doc_id", F.lit(seed))
     rows = rows.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))) \
         .withColumn("_whole", whole) \
         .withColumn("_missing", F.col("target") - F.col("_whole") * F.col("source_size")) \
         .withColumn("_rank", _odds(draw) / _odds(chance)).drop("_source", "source")
+    rows = stored(rows.withColumn("_short", 100 * F.col("size") <= F.col("_missing")))
+
+    earlier = Window.orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    short = stored(rows.groupBy("_pos").agg(F.sum(F.when(F.col("_short"), F.col("size")).otherwise(0)).alias("_short_words"))
+                   .withColumn("_start", F.coalesce(F.sum("_short_words").over(earlier), F.lit(0))))
+    long = rows.where(~F.col("_short") & (F.col("size") <= F.col("_missing"))).join(short, "_pos") \
+        .select("_pos", "_row", "size", "_rank", "_missing", "_short_words", _uniform("doc_id", F.lit(seed), F.lit(1)).alias("_cut"))
+    long = stored(long.groupBy("_pos").applyInPandas(_long_drawn, "_pos int, _row bigint, size bigint"))
+    filled = short.join(long.groupBy("_pos").agg(F.sum("size").alias("_filled")), "_pos", "left") \
+        .select("_pos", "_start", F.coalesce("_filled", F.lit(0)).alias("_filled"))
+
     order = [F.col("_pos"), F.col("_rank"), F.col("_row")]
-    ranked = running_total(rows, order, F.col("size"), "_sum")
-    ranked = stored(ranked.withColumn("_in", F.col("_sum") - F.col("_start") <= F.col("_missing")).drop("_start", "_sum"))
+    ranked = running_total(rows, order, F.when(F.col("_short"), F.col("size")).otherwise(0), "_sum") \
+        .join(stored(filled), "_pos").join(long.select(F.col("_row").alias("_taken")), F.col("_row") == F.col("_taken"), "left")
+    fits = F.col("_short") & (F.col("_sum") - F.col("_start") <= F.col("_missing") - F.col("_filled"))
+    ranked = stored(ranked.withColumn("_in", fits | F.col("_taken").isNotNull())
+                    .drop("_start", "_sum", "_filled", "_short", "_taken"))
 
     gaps = stored(ranked.groupBy("_pos").agg(
         (F.first("_missing") - F.sum(F.when(F.col("_in"), F.col("size")).otherwise(0))).alias("_gap")))

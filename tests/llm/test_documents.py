@@ -116,6 +116,18 @@ def test_mix_meets_its_targets(docs, words):
     assert sorted(rows) == sorted(again)
 
 
+def test_mix_with_very_long_documents(spark):
+    # Made up: in each source one document holds as many words as the hundred others together.
+    rows = [(s * 1000 + k, "w " * (1000 if k == 0 else 10), f"s{s}") for s in range(6) for k in range(101)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mixing.mix_sources(docs, [1.0, 2.0, 3.0, 4.0, 5.0, 6.0], share=0.5)
+    taken, target = Counter(), {}
+    for r in mixed.collect():
+        taken[r["doc_id"] // 1000] += r["taken"]
+        target[r["doc_id"] // 1000] = r["target"]
+    assert len(target) == 6 and all(abs(taken[s] - target[s]) <= 5 for s in target)
+
+
 def test_repeated_words_and_cascade(docs, words):
     text = F.coalesce("text", F.lit(""))
     for r in docs.select("doc_id", quality.n_repeat_words(text).alias("n")).collect():
