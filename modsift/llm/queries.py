@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modsift.llm import chat, jaccard, mixing, neighbours, packing, quality, shards, spans, surrogates, url_rules
+from modsift.llm import chat, jaccard, mixing, neighbours, packing, quality, search, shards, spans, surrogates, url_rules
 
 SHARDS = 24
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -112,3 +112,9 @@ def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: sets of 4-word shingles that agree by 85 percent or more."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return jaccard.link_similar(docs, shingle=4, percent=85)
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return search.search(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), k=20)
