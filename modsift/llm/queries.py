@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modsift.llm import chat, jaccard, mixing, neighbours, packing, quality, search, shards, spans, surrogates, url_rules
+from modsift.llm import chat, jaccard, mixing, neighbours, packing, quality, search, shards, spans, spelling, surrogates, url_rules
 
 SHARDS = 24
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -118,3 +118,13 @@ def search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that answer each benchmark item best."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return search.search(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), k=20)
+
+
+def variant_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of 6 or more letters that occur 5 times or more, each with its more frequent spelling.
+
+    One running word in 199, chosen by document and word, loses a letter first:
+    misspellings of a known rate, to measure the grouping by.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return spelling.spelling_groups(spelling.counted_words(docs, misspelt=199))
