@@ -11,11 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modsift.llm import chat, jaccard, mixing, neighbours, packing, quality, search, shards, spans, spelling, surrogates, url_rules
+from modsift.llm import chat, jaccard, line_quality, mixing, neighbours, packing, quality, search, shards, spans, spelling, surrogates, url_rules
 
 SHARDS = 24
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 SITE_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+GOOD_SCORE = 0.7
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 # Words in host names that mark sites of no use for training.
 HOST_WORDS = ["adult", "casino", "farm", "pills", "porn", "spam", "torrent", "warez"]
@@ -128,3 +129,13 @@ def variant_words(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return spelling.spelling_groups(spelling.counted_words(docs, misspelt=199))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document; a quarter of the labels, chosen by id, is never learnt from."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    field = line_quality.fit_lines(docs.where(~held_out).join(labels, "doc_id"))
+    return line_quality.score_documents(docs, field).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
