@@ -198,19 +198,20 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(a, b - a)
 
 
-def fit_lines(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> LineField:
-    """A chain fitted on up to ``SAMPLE_DOCS`` different labelled texts and ``SAMPLE_LINES`` lines, drawn by a hash.
+def fit_lines(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              label_col: str = "quality") -> LineField:
+    """A chain fitted on up to ``SAMPLE_DOCS`` labelled documents and ``SAMPLE_LINES`` lines, drawn by a hash of their ids.
 
     Labels are 1 for good, 0 for bad; rows with another label or none are left
     out, as are texts with over a tenth of these lines.  Without any rows
     nothing is known, and every text scores one half.
     """
-    usable = labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.xxhash64(text_col).alias("draw"), F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"))
-    last = usable.select("draw").distinct().orderBy("draw").limit(SAMPLE_DOCS).agg(F.max("draw")).first()[0]
-    sample = usable.where(F.col("draw") <= F.lit(last)).groupBy("draw", "label").agg(F.first("text").alias("text"))
+    usable = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label")).distinct()
+    drawn = usable.join(docs.select(id_col), id_col, "left_semi").withColumn("draw", F.xxhash64(id_col)) \
+        .orderBy("draw", "label").limit(SAMPLE_DOCS)
+    sample = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(drawn), id_col).select("draw", "label", "text")
     measured = sample.mapInArrow(_measured, "draw bigint, label int, n_lines bigint, looks binary")
-    total = F.sum("n_lines").over(Window.orderBy("draw", "label"))  # a few thousand rows at most
+    total = F.sum("n_lines").over(Window.orderBy("draw", "label", "looks"))  # a few thousand rows at most
     rows = measured.where(F.col("n_lines") <= SAMPLE_LINES // 10).withColumn("_total", total) \
         .where(F.col("_total") <= SAMPLE_LINES).toPandas()
     if not len(rows):

@@ -136,6 +136,6 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    field = line_quality.fit_lines(docs.where(~held_out).join(labels, "doc_id"))
+    field = line_quality.fit_lines(docs, labels.where(~held_out))
     return line_quality.score_documents(docs, field).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))

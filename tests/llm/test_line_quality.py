@@ -58,7 +58,7 @@ def labelled(n, seed):
 def test_held_out_accuracy_and_odd_texts(spark):
     columns = "doc_id int, text string, quality int, draw string"
     known = spark.createDataFrame([*labelled(800, 1), (-1, None, 1, ""), (-2, "x", None, ""), (-3, "x", 7, "")], columns)
-    field = line_quality.fit_lines(known)
+    field = line_quality.fit_lines(known, known)
     new = labelled(300, 2)
     odd = [(1000 + k, t, None, "") for k, t in enumerate([*texts(), "word\n" * 200_000])]
     rows = line_quality.score_documents(spark.createDataFrame(new + odd + new[:1], columns), field).collect()
@@ -67,13 +67,13 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert np.mean(right) > 0.97
     empty = {r["score"] for r in rows if not (r["text"] or "").strip(" \t\n")}
     assert len(empty) == 1
-    again = line_quality.fit_lines(known.repartition(5))
+    again = line_quality.fit_lines(known.repartition(5), known)
     assert np.allclose(again.weights, field.weights)
 
 
 def test_without_labels_every_text_scores_one_half(spark):
-    none = spark.createDataFrame([], "text string, quality int")
-    field = line_quality.fit_lines(none)
+    none = spark.createDataFrame([], "doc_id int, text string, quality int")
+    field = line_quality.fit_lines(none, none)
     docs = spark.createDataFrame([("a",), (None,)], "text string")
     assert [r["score"] for r in line_quality.score_documents(docs, field).collect()] == [0.5, 0.5]
     assert line_quality.score_documents(none, field).count() == 0
