@@ -42,6 +42,7 @@ NAME = re.compile(r"\b(" + "|".join(sorted(TITLES, key=len, reverse=True)) + r")
 # Consonants, vowels, and the ending that marks a woman's given name, by script.
 SCRIPTS = {"LATIN": ("bdfgklmnprstvz", "aeiou", "a"), "CYRILLIC": ("бвгдзклмнпрст", "аеиоу", "а"),
            "GREEK": ("βγδζκλμνπρστ", "αειου", "α")}
+ROOMY = 3  # attempts in the entity's own length
 ENTITIES = "text_hash bigint, kind string, entity string"
 
 
@@ -147,30 +148,36 @@ def _shaped(text: str, draw: Draw, hexadecimal: bool = False) -> str:
 
 
 def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
-    """The entity's replacement in its canonical form (digits only for phone and card numbers)."""
-    draw = Draw(key, kind, entity, attempt)
+    """The entity's replacement in its canonical form (digits only for phone and card numbers).
+
+    Short formats have fewer replacements than there may be entities.  From
+    attempt ``ROOMY`` on, each attempt is one letter, digit or syllable longer than the one
+    before, so that entities find different ones however many there are.
+    """
+    draw, more = Draw(key, kind, entity, attempt), max(0, attempt - ROOMY + 1)
     if kind == "email":
         local, _, domain = entity.partition("@")
-        return _shaped(local, draw) + "@" + _shaped(domain.split(".")[0], Draw(key, "domain", domain, 0)) + ".example"
-    if kind == "ip":  # a private network
-        return "10." + ".".join(str(int(draw("01") + draw("0123456789") + draw("0123456789"))) for _ in range(3))
+        return _shaped(local + "a" * more, draw) + "@" + _shaped(domain.split(".")[0], Draw(key, "domain", domain, 0)) + ".example"
+    if kind == "ip":  # a private network, then with a port
+        address = "10." + ".".join(str(int(draw("01") + draw("0123456789") + draw("0123456789"))) for _ in range(3))
+        return address + (":" + draw("123456789") if more else "") + "".join(draw("0123456789") for _ in range(more))
     if kind == "card":
-        body = entity[0] + "".join(draw("0123456789") for _ in entity[2:])
+        body = entity[0] + "".join(draw("0123456789") for _ in range(len(entity) - 2 + more))
         return body + str(-luhn(body + "0") % 10)
     if kind == "phone":  # country or area code stays plausible with its first digit
-        return entity[:1] + "".join(draw("23456789" if k == 0 else "0123456789") for k in range(len(entity) - 1))
+        return entity[:1] + "".join(draw("23456789" if k == 0 else "0123456789") for k in range(len(entity) - 1 + more))
     if kind.startswith("given") or kind == "surname":
         consonants, vowels, feminine = SCRIPTS[_script(entity[0])]
-        name = "".join(draw(consonants) + draw(vowels) for _ in range(3))
+        name = "".join(draw(consonants) + draw(vowels) for _ in range(3 + more))
         return name + (feminine if kind == "givenf" and name[-1] != feminine else "" if kind == "givenf" else draw(consonants))
-    return _shaped(entity, draw, hexadecimal=re.fullmatch(r"[0-9a-fA-F]+", entity) is not None)
+    return _shaped(entity + ("0" if kind == "social" else "a") * more, draw, hexadecimal=re.fullmatch(r"[0-9a-fA-F]+", entity) is not None)
 
 
 def _in_place(original: str, kind: str, new: str) -> str:
     """The canonical surrogate written as the original was."""
     if kind in ("phone", "card", "social"):
         digits = iter(new)
-        return "".join(next(digits) if c.isdigit() else c for c in original)
+        return "".join(next(digits) if c.isdigit() else c for c in original) + "".join(digits)
     if kind.startswith("given") or kind == "surname":
         return new.upper() if original.isupper() else new.capitalize()
     return new
