@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from modsift.operators import feedback as fb
 from modsift.operators.ordered import global_rank
 from modsift.operators.reports import report_decisions
 from modsift.plans.context import Inputs
+from modsift.session import checkpoint_root
 
 
 def feedback_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,6 +24,11 @@ def feedback_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return fb.fold_records(Inputs(spark, base_dir).tables.feedback_events).select(*fb.RECORD_COLUMNS)
 
 
+def feedback_record_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of every feedback record, with its event and the record's state after it: an audit trail."""
+    return fb.record_history(Inputs(spark, base_dir).tables.feedback_events)
+
+
 def feedback_training_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moderator-confirmed feedback as labelled training rows (id, text, label)."""
     return fb.training_export(fb.fold_records(Inputs(spark, base_dir).tables.feedback_events))
@@ -70,3 +78,20 @@ def upgrade_legacy(legacy: DataFrame) -> DataFrame:
 def legacy_feedback_upgrade(spark: SparkSession, base_dir: str) -> DataFrame:
     """The legacy feedback store converted to the current record layout."""
     return upgrade_legacy(Inputs(spark, base_dir).tables.legacy_feedback)
+
+
+def write_combined_store(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Move the old store over: its records, changed and joined by what the log says since, as one record table.
+
+    The table is written as a whole, so a run that is repeated leaves one copy.
+    """
+    tables = Inputs(spark, base_dir).tables
+    records = fb.fold_records(tables.feedback_events, start=upgrade_legacy(tables.legacy_feedback))
+    records.withColumnRenamed("old", "legacy").write.mode("overwrite").parquet(f"{out_dir}/feedback_records")
+
+
+def feedback_store_cutover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The combined record table of the old store and the feedback log, written to a fresh folder and read back."""
+    out_dir = f"{checkpoint_root(spark)}/modsift/stores/{uuid.uuid4().hex}"
+    write_combined_store(spark, base_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/feedback_records").select("legacy", *fb.RECORD_COLUMNS)

@@ -11,14 +11,18 @@ from tests.helpers import T0, table
 KINDS = ["pending_candidate", "user_report", "confirm", "ignore", "confirmed_label", "bogus"]
 
 
-def replay(events):
-    """Apply accepted events in seq order to an in-memory record store, one event at a time."""
+def replay(events, start=(), log=None):
+    """Apply accepted events in seq order to an in-memory record store, one event at a time.
+
+    ``start`` are records from before; ``log`` gets (event, record after it) for everything that happens.
+    """
+    log = [] if log is None else log
     seen, ordered = set(), []
     for e in sorted(events, key=lambda e: e["seq"]):
         if e["seq"] not in seen:
             seen.add(e["seq"])
             ordered.append(e)
-    recs = {}
+    recs = {("old", r["id"]): dict(r) for r in start}
     for e in ordered:
         k, text = e["kind"], e.get("text")
         if k not in KINDS[:5]:
@@ -34,6 +38,7 @@ def replay(events):
                         text=text, reason=e.get("reason"), created_at=e["event_ts"], updated_at=e["event_ts"])
             base.update(kw)
             recs[e["seq"]] = base
+            log.append((e, dict(base)))
 
         if k == "pending_candidate":
             new(moderator_id=None, label=None, label_source="bot_flag", review_status="pending", needs_review=True,
@@ -52,13 +57,15 @@ def replay(events):
                     r["review_status"] = "ignored"
                 r["needs_review"] = False
                 r["updated_at"] = e["event_ts"]
+                log.append((e, dict(r)))
         elif k == "user_report":
             if mine:
-                r = max(mine, key=lambda r: r["id"])
+                r = max(mine, key=lambda r: (r.get("old") is None, r["id"]))
                 r["report_count"] += 1
                 r["review_priority"] += 1
                 r["needs_review"] = True
                 r["updated_at"] = e["event_ts"]
+                log.append((e, dict(r)))
             else:
                 new(moderator_id=e.get("actor_id"), label=None, label_source="user_report", review_status="pending",
                     needs_review=True, action_taken="reported", report_count=1, review_priority=1)
@@ -135,3 +142,41 @@ def test_rejects(spark):
               _ev(4, "pending_candidate", text=None), _ev(5, "ignore")]
     got = {r["seq"]: r["reject_reason"] for r in fb.rejects(table(spark, "feedback_events", events)).collect()}
     assert got == {1: "bad_label", 2: "blank_text", 3: "unknown_kind", 4: "blank_text"}
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_history_equals_replay(spark, seed):
+    events, log = random_events(seed, 500), []
+    replay(events, log=log)
+    want, changes = {}, {}
+    for e, r in log:
+        changes[r["id"]] = changes.get(r["id"], 0) + 1
+        own = {c: e.get(c) for c in ("seq", "kind", "event_ts", "actor_id")}
+        want[r["id"], changes[r["id"]]] = {**r, **own, "change_no": changes[r["id"]]}
+    rows = fb.record_history(table(spark, "feedback_events", events)).collect()
+    assert {(r["id"], r["change_no"]): r.asDict() for r in rows} == {
+        k: {c: w[c] for c in fb.HISTORY_COLUMNS} for k, w in want.items()}
+    assert len(rows) == len(want) > 200
+
+
+def old_record(i, message_id, **kw):
+    """A record of the store that was used before, made up for the test."""
+    return dict(id=i, message_id=message_id, guild_id=5, channel_id=6, moderator_id=1, text="old", label=1, reason="was",
+                label_source="import", review_status="confirmed", needs_review=False, action_taken=None, report_count=0,
+                review_priority=0, created_at=T0, updated_at=T0) | kw
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_fold_goes_on_from_stored_records(spark, seed):
+    events = random_events(seed)
+    # Ids of old records may be those of new ones, or larger; message 99 has no events.
+    start = [old_record(k, m) for k, m in ((1, 1), (2, 1), (40, 3), (900, 3), (5, 99), (6, 12))]
+    kinds = "id bigint, message_id bigint, guild_id bigint, channel_id bigint, moderator_id bigint, text string, label int, " \
+        "reason string, label_source string, review_status string, needs_review boolean, action_taken string, report_count int, " \
+        "review_priority int, created_at timestamp, updated_at timestamp"
+    store = spark.createDataFrame([tuple(r[c] for c in fb.RECORD_COLUMNS) for r in start], kinds)
+    got = {("old", r["id"]) if r["old"] else r["id"]: r.asDict()
+           for r in fb.fold_records(table(spark, "feedback_events", events), store).collect()}
+    want = replay(events, [r | {"old": True} for r in start])
+    assert got == {k: {c: w[c] for c in fb.RECORD_COLUMNS} | {"old": isinstance(k, tuple)} for k, w in want.items()}
+    assert {c: got["old", 5][c] for c in fb.RECORD_COLUMNS} == start[4]
