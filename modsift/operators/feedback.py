@@ -29,10 +29,11 @@ from modsift.sources.stored import stored
 KINDS = ["pending_candidate", "user_report", "confirm", "ignore", "confirmed_label"]
 LABEL_KINDS = ["confirm", "confirmed_label"]
 TEXT_KINDS = ["pending_candidate", "confirmed_label", "user_report"]
-RECORD_COLUMNS = [
-    "id", "message_id", "guild_id", "channel_id", "moderator_id", "text", "label", "reason", "label_source",
-    "review_status", "needs_review", "action_taken", "report_count", "review_priority", "created_at", "updated_at",
-]
+RECORD_SCHEMA = (
+    "id long, message_id long, guild_id long, channel_id long, moderator_id long, text string, label int, reason string, "
+    "label_source string, review_status string, needs_review boolean, action_taken string, report_count int, "
+    "review_priority int, created_at timestamp, updated_at timestamp")
+RECORD_COLUMNS = [field.split()[0] for field in RECORD_SCHEMA.split(", ")]
 
 
 def reject_reason() -> Column:

@@ -7,9 +7,8 @@ the total of all earlier partitions (one small row per partition, broadcast
 back).  The order must be total (end with a unique column) for repeatable
 ranks.
 
-The partition number of each row is stored and the tagged rows are
-checkpointed (reliably, under the shared checkpoint folder) before they are
-used twice: two separately planned range exchanges would each sample their
+The partition number of each row is kept and the tagged rows are
+stored under the shared checkpoint folder before they are used twice: two separately planned range exchanges would each sample their
 own bounds, and the per-partition totals would not line up with the rows.
 """
 
@@ -18,14 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modsift.session import checkpoint_root
+from modsift.sources.stored import stored
 
 
 def range_tagged(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """``df`` range-partitioned by ``order`` with its partition number stored in ``_part``, materialised once."""
     spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    checkpoint_root(df.sparkSession)
-    return spread.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    return stored(spread.withColumn("_part", F.spark_partition_id()))
 
 
 def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column],

@@ -32,8 +32,7 @@ def stream_detect_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_report_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report decisions accumulated by the streaming report intake job."""
     paths = jobs.StreamPaths.fresh(spark, "reports")
-    ctx = Inputs(spark, base_dir)
-    jobs.run_report_stream(spark, _table_files(spark, base_dir, "report_stream"), ctx.tables.chat_messages, paths)
+    jobs.run_report_stream(spark, _table_files(spark, base_dir, "report_stream"), base_dir, paths)
     return jobs.read_report_decisions(spark, paths).select("report_id", "message_id", "accepted", "reject_reason")
 
 

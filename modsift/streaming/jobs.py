@@ -5,14 +5,14 @@ All four share one restart-safe pattern:
 * the source is read with its declared schema and the query keeps its
   progress in a checkpoint under the shared checkpoint folder, so a stopped
   or failed job resumes where it stopped;
-* every micro-batch goes through ``foreachBatch``; outputs are either
-  append-only logs whose consumers deduplicate by a key (a replayed batch
-  only repeats rows that are identical), or state tables whose rows are
-  recomputed for the hash buckets the batch touched and written with
-  dynamic partition overwrite (an idempotent upsert);
-* stateful folds (feedback records, guild configuration) are recomputed
-  from the accumulated log for touched buckets only, so state never lives
-  in the stream's memory and cannot be lost with an executor.
+* every micro-batch goes through ``foreachBatch``; logs and alerts are
+  written in a folder per batch, which a replayed batch writes anew, and
+  their consumers deduplicate by a key;
+* states live in tables, never in the stream's memory, so they can't be lost
+  with an executor.  Feedback records are merged with the batch's events, and
+  each batch writes new versions of the periods it touches; the guild
+  configuration is recomputed from the commands of the touched buckets;
+* tables stored on the way are removed with their batch.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ from modsift.operators.config import DefaultConfig, fold_guild_commands
 from modsift.operators.lexicon import Lexicon
 from modsift.operators.reports import report_decisions
 from modsift.plans.context import MESSAGE_COLUMNS, Inputs
-from modsift.plans.detection import alerts_from, candidates_from, with_action_taken
+from modsift.plans.detection import alerts_from, candidates_from, report_alerts_from, with_action_taken
+from modsift.plans.jobs import log_rows
 from modsift.session import checkpoint_root
+from modsift.sources.stored import stored, temporary_tables
 from modsift.sources.tables import SCHEMAS
 
 BUCKETS = 64
@@ -73,7 +75,11 @@ def _source(spark: SparkSession, src: Source, table: str) -> DataFrame:
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, until_done: bool = True):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables():
+            handler(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if until_done:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
@@ -98,7 +104,9 @@ def detection_handler(spark: SparkSession, paths: StreamPaths, members: DataFram
             d.select(*det.DETECTION_COLUMNS).write.mode("overwrite").parquet(f"{paths.detections}/batch={batch_id}")
             if attempts is not None:
                 acted = with_action_taken(d, attempts)
-                candidates_from(acted).write.mode("overwrite").parquet(f"{paths.candidates}/batch={batch_id}")
+                candidates = candidates_from(acted).join(d.select("message_id", "created_at"), "message_id")
+                log_rows(candidates, "message_id", "created_at").write.mode("overwrite").parquet(
+                    f"{paths.candidates}/batch={batch_id}")
                 alerts_from(acted).write.mode("overwrite").parquet(f"{paths.alerts}/batch={batch_id}")
         finally:
             d.unpersist()
@@ -122,7 +130,7 @@ def read_detections(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def read_candidates(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Pending candidates emitted by the stream, one per message even when a delivery was repeated."""
+    """Pending candidates as events of the feedback log, one per message even when a delivery was repeated."""
     return spark.read.parquet(paths.candidates).drop("batch").dropDuplicates(["message_id"])
 
 
@@ -133,57 +141,105 @@ def read_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # Report intake --------------------------------------------------------------
 
-def run_report_stream(spark: SparkSession, reports: Source, messages: DataFrame, paths: StreamPaths,
+def run_report_stream(spark: SparkSession, reports: Source, base_dir: str, paths: StreamPaths,
                       until_done: bool = True):
-    """Check arriving reports against the message table; accepted ones are appended as feedback events.
+    """Check arriving reports against the message table; accepted ones are appended as feedback events and alert moderators.
 
-    ``messages`` may hold repeated deliveries (identical rows): each
+    The message table may hold repeated deliveries (identical rows): each
     micro-batch joins its few reports against it and keeps one decision per
     report, instead of deduplicating the whole message table every batch.
     """
-    msgs = messages.select("message_id", "guild_id", "channel_id", "content")
+    ctx = Inputs(spark, base_dir)
+    msgs = ctx.tables.chat_messages.select("message_id", "guild_id", "channel_id", "content")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        d = report_decisions(batch, msgs).dropDuplicates(["report_id"]).persist()
-        try:
-            d.write.mode("overwrite").parquet(f"{paths.decisions}/batch={batch_id}")
-            d.where(F.col("accepted")).select(
-                "report_id", F.col("reported_at").alias("event_ts"), "kind", "message_id", "guild_id", "channel_id",
-                "actor_id", "text", "reason",
-            ).write.mode("overwrite").parquet(f"{paths.events}/batch={batch_id}")
-        finally:
-            d.unpersist()
+        d = stored(report_decisions(batch, msgs).dropDuplicates(["report_id"]))
+        d.write.mode("overwrite").parquet(f"{paths.decisions}/batch={batch_id}")
+        accepted = d.where("accepted")
+        log_rows(accepted, "report_id", "reported_at").write.mode("overwrite").parquet(f"{paths.events}/batch={batch_id}")
+        report_alerts_from(ctx, accepted).write.mode("overwrite").parquet(f"{paths.alerts}/batch={batch_id}")
 
     return _run(_source(spark, reports, "report_stream"), handle, paths.checkpoint, until_done)
 
 
+def read_report_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Accepted reports as events of the feedback log, each once."""
+    return spark.read.parquet(paths.events).drop("batch").dropDuplicates(["seq"])
+
+
+def read_report_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Alerts for accepted reports, each once."""
+    return spark.read.parquet(paths.alerts).drop("batch").dropDuplicates(["report_id"])
+
+
 def read_report_decisions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.decisions).drop("batch").dropDuplicates(["report_id"])
 
 
 # Feedback records -----------------------------------------------------------
 
+# Message ids are time-coded: their upper bits tell the day and a half in which they were written.
+PERIOD_BITS = 49
+VERSIONS = "period long, version long, last_seq long"
+
+
+def _versions(spark: SparkSession, paths: StreamPaths, batch_id: int | None = None) -> tuple[dict[int, int], int | None]:
+    """The batch that wrote each period's records last, as of ``batch_id`` (the latest one by default), and the last seq."""
+    if batch_id is None:
+        batch_id = spark.read.parquet(paths.versions).agg(F.max("batch")).first()[0]
+    rows = spark.read.schema(VERSIONS).parquet(f"{paths.versions}/batch={batch_id}").collect() if batch_id >= 0 else []
+    return {r["period"]: r["version"] for r in rows if r["version"] is not None}, max((r["last_seq"] for r in rows), default=None)
+
+
+def _records_of(spark: SparkSession, paths: StreamPaths, versions: dict[int, int]) -> DataFrame:
+    """The records of some periods, each in its version."""
+    folders = [f"{paths.records}/version={v}/period={p}" for p, v in versions.items()]
+    return spark.read.schema(fb.RECORD_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], fb.RECORD_SCHEMA)
+
+
 def run_feedback_stream(spark: SparkSession, events: Source, paths: StreamPaths, until_done: bool = True):
-    """Maintain the feedback record table from the feedback log stream by bucket upserts."""
+    """Maintain the feedback record table from the feedback log stream.
+
+    A batch's events are applied to the records that their messages have by
+    then.  It reads and writes only the periods of these messages, however
+    long the log is.  The list of versions is written last and makes the
+    batch count; a batch that fails before is repeated from the same state.
+    Events that are not later than all of the batches before, be they
+    repeated or late, have their messages' records made anew from the log.
+    """
+    period = F.shiftright("message_id", PERIOD_BITS)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("_bucket", bucket_of("message_id")).persist()
-        try:
-            fb.rejects(b.drop("_bucket")).write.mode("overwrite").parquet(f"{paths.rejects}/batch={batch_id}")
-            b.write.mode("append").partitionBy("_bucket").parquet(paths.log)
-            touched = [r["_bucket"] for r in b.select("_bucket").distinct().collect()]
-        finally:
-            b.unpersist()
-        if not touched:
-            return
-        log = spark.read.parquet(paths.log).where(F.col("_bucket").isin(touched))
-        records = fb.fold_records(log.drop("_bucket")).withColumn("_bucket", bucket_of("message_id"))
-        _upsert_buckets(records, paths.records)
+        b = stored(batch)
+        fb.rejects(b).write.mode("overwrite").parquet(f"{paths.rejects}/batch={batch_id}")
+        b.withColumn("period", period).write.mode("overwrite").partitionBy("period").parquet(f"{paths.log}/batch={batch_id}")
+        versions, last_seq = _versions(spark, paths, batch_id - 1)
+        touched = [r[0] for r in b.select(period).distinct().collect()]
+        newest = b.agg(F.max("seq")).first()[0]
+
+        state = _records_of(spark, paths, {p: v for p, v in versions.items() if p in touched})
+        messages = stored(b.select("message_id").distinct())
+        late = stored(b.where(F.col("seq") <= F.lit(last_seq)).select("message_id").distinct())
+        fresh = messages.join(late, "message_id", "left_anti")
+        records = fb.fold_records(b.join(fresh, "message_id", "left_semi"), state.join(fresh, "message_id", "left_semi")).drop("old")
+        if not late.isEmpty():
+            log = spark.read.parquet(paths.log).where(F.col("period").isin(touched) & (F.col("batch") <= batch_id))
+            records = records.unionByName(fb.fold_records(log.drop("period", "batch").join(late, "message_id", "left_semi")))
+        records = stored(records.unionByName(state.join(messages, "message_id", "left_anti")))
+        target = f"{paths.records}/version={batch_id}"
+        records.withColumn("period", period).write.mode("overwrite").partitionBy("period").parquet(target)
+        versions |= {r[0]: batch_id for r in records.select(period).distinct().collect()}
+        last = max(x for x in (last_seq, newest, -1) if x is not None)
+        rows = [(p, v, last) for p, v in versions.items()] or [(None, None, last)]
+        spark.createDataFrame(rows, VERSIONS).coalesce(1).write.mode("overwrite").parquet(f"{paths.versions}/batch={batch_id}")
 
     return _run(_source(spark, events, "feedback_events"), handle, paths.checkpoint, until_done)
 
 
 def read_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.records).select(*fb.RECORD_COLUMNS)
+    """The feedback records after the last whole batch."""
+    versions, _ = _versions(spark, paths)
+    return _records_of(spark, paths, versions)
 
 
 # Guild configuration --------------------------------------------------------

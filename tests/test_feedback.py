@@ -171,10 +171,7 @@ def test_fold_goes_on_from_stored_records(spark, seed):
     events = random_events(seed)
     # Ids of old records may be those of new ones, or larger; message 99 has no events.
     start = [old_record(k, m) for k, m in ((1, 1), (2, 1), (40, 3), (900, 3), (5, 99), (6, 12))]
-    kinds = "id bigint, message_id bigint, guild_id bigint, channel_id bigint, moderator_id bigint, text string, label int, " \
-        "reason string, label_source string, review_status string, needs_review boolean, action_taken string, report_count int, " \
-        "review_priority int, created_at timestamp, updated_at timestamp"
-    store = spark.createDataFrame([tuple(r[c] for c in fb.RECORD_COLUMNS) for r in start], kinds)
+    store = spark.createDataFrame([tuple(r[c] for c in fb.RECORD_COLUMNS) for r in start], fb.RECORD_SCHEMA)
     got = {("old", r["id"]) if r["old"] else r["id"]: r.asDict()
            for r in fb.fold_records(table(spark, "feedback_events", events), store).collect()}
     want = replay(events, [r | {"old": True} for r in start])

@@ -16,9 +16,11 @@ from modsift.plans import jobs as batch_jobs
 from modsift.plans import streams
 from modsift.plans.context import Inputs
 from modsift.sources.tables import SCHEMAS, read_table
+from modsift.sources import stored as stored_tables
 from modsift.streaming import jobs
 from tests.compare import spark_rows
 from tests.helpers import message, table
+from tests.test_feedback import random_events
 
 
 def _chunks(path, parts):
@@ -58,7 +60,44 @@ def test_detection_stream_restart(spark, base):
     alerts = jobs.read_alerts(spark, paths)
     want_alerts = detection.alert_feed(spark, base)
     assert _multiset(alerts, want_alerts.columns) == _multiset(want_alerts, want_alerts.columns)
-    assert jobs.read_candidates(spark, paths).count() == detection.pending_candidates(spark, base).count()
+    # The candidates are events of the feedback log, each with a seq of its own.
+    candidates = jobs.read_candidates(spark, paths)
+    assert candidates.count() == detection.pending_candidates(spark, base).count() == fb.fold_records(candidates).count()
+
+
+def test_report_stream_events_and_alerts(spark, base, tmp_path):
+    paths = jobs.StreamPaths(str(tmp_path))
+    jobs.run_report_stream(spark, jobs.Source(base, "report_stream.parquet"), base, paths)
+    events, alerts = jobs.read_report_events(spark, paths), jobs.read_report_alerts(spark, paths)
+    batch_jobs.write_report_intake(spark, base, f"{tmp_path}/batch")
+    log = spark.read.schema(SCHEMAS["feedback_events"]).parquet(f"{tmp_path}/batch/feedback_log")
+    assert _multiset(fb.fold_records(events), fb.RECORD_COLUMNS) == _multiset(fb.fold_records(log), fb.RECORD_COLUMNS)
+    want = detection.report_alerts(spark, base)
+    assert _multiset(alerts, want.columns) == _multiset(want, want.columns) and alerts.count() > 0
+
+
+def test_feedback_stream_over_many_batches(spark, tmp_path):
+    """Ten batches of made-up events over two periods: merged, repeated and late ones; no stored table stays behind."""
+    events = [e | {"message_id": e["message_id"] + ((e["message_id"] % 2) << jobs.PERIOD_BITS)} for e in random_events(9, 400)]
+    source, paths = jobs.Source(str(tmp_path / "in"), "*.parquet", files_per_batch=1), jobs.StreamPaths(str(tmp_path / "out"))
+    late, parts = events[35:40], [events[k:k + 40] for k in range(0, len(events), 40)]
+    parts[0] = parts[0][:35]
+    parts[4] += late + events[90:100]
+    seen = []
+    for k, part in enumerate(parts):
+        seen += part
+        table(spark, "feedback_events", part).coalesce(1).write.mode("append").parquet(source.folder)
+        if k in (1, 4, 5, len(parts) - 1):
+            stored = len(stored_tables._written)
+            jobs.run_feedback_stream(spark, source, paths)
+            assert len(stored_tables._written) == stored
+            want = fb.fold_records(table(spark, "feedback_events", seen))
+            assert _multiset(jobs.read_records(spark, paths), fb.RECORD_COLUMNS) == _multiset(want, fb.RECORD_COLUMNS)
+    # A batch that failed before its versions were listed is repeated from the state before it.
+    last = spark.read.parquet(paths.versions).agg(F.max("batch")).first()[0]
+    assert last == len(parts) - 1
+    versions, _ = jobs._versions(spark, paths, last - 1)
+    assert set(versions) == {0, 1}
 
 
 def test_feedback_and_config_streams_restart(spark, base):
