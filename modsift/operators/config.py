@@ -87,9 +87,6 @@ def typed_settings(spark: SparkSession, settings: DataFrame) -> DataFrame:
     for key, default in BOOL_SETTINGS.items():
         bool_value = F.when(k == key, parse_bool(v, default)).otherwise(bool_value)
     int_v, int_ok = parse_optional_int(v)
-    # Thresholds are compared with scores, which are 32-bit.
-    fits = ~k.endswith("_THRESHOLD") | int_v.isNull() | int_v.between(-(1 << 31), (1 << 31) - 1)
-    int_v, int_ok = F.when(fits, int_v), int_ok & fits
     ids_v, ids_ok = parse_id_list(v)
     dbl = decimal_number(v)
     double_value = F.lit(None).cast("double")
@@ -116,6 +113,11 @@ def default_config_frame(spark: SparkSession, settings: DataFrame) -> DataFrame:
     def pick(key: str, col: str) -> Column:
         return F.max_by(F.col(col), F.when(F.col("setting_key") == key, F.lit(1)))
 
+    def threshold(key: str) -> Column:
+        """Scores are 32-bit, so a threshold beyond them is as good as the largest or smallest score."""
+        value = pick(key, "int_value")
+        return F.when(value.isNotNull(), F.greatest(F.least(value, F.lit((1 << 31) - 1)), F.lit(-(1 << 31)))).cast("int")
+
     return t.agg(
         pick("MOD_REVIEW_CHANNEL_ID", "int_value").alias("mod_review_channel_id"),
         pick("BOT_DELETE_ENABLED", "bool_value").alias("delete_enabled"),
@@ -123,8 +125,8 @@ def default_config_frame(spark: SparkSession, settings: DataFrame) -> DataFrame:
         F.coalesce(pick("WHITELISTED_ROLE_IDS", "ids_value"), F.array().cast("array<bigint>")).alias("trusted_role_ids"),
         pick("AUTO_DELETE_CRITICAL", "bool_value").alias("auto_delete_critical"),
         pick("AUTO_DELETE_HIGH", "bool_value").alias("auto_delete_high"),
-        pick("CRITICAL_RULE_SCORE_THRESHOLD", "int_value").cast("int").alias("critical_rule_score_threshold"),
-        pick("HIGH_RULE_SCORE_THRESHOLD", "int_value").cast("int").alias("high_rule_score_threshold"),
+        threshold("CRITICAL_RULE_SCORE_THRESHOLD").alias("critical_rule_score_threshold"),
+        threshold("HIGH_RULE_SCORE_THRESHOLD").alias("high_rule_score_threshold"),
         F.coalesce(pick("MOD_REVIEW_THRESHOLD", "double_value"), F.lit(D.DEFAULT_MOD_REVIEW_PROBABILITY))
         .alias("mod_review_threshold"),
     )

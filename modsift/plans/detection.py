@@ -120,9 +120,9 @@ def latest_delete_outcome(attempts: DataFrame) -> DataFrame:
     )
 
 
-def with_action_taken(d: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Non-allowed detections with the action actually carried out."""
-    acted = d.where(_not_allowed()).join(latest_delete_outcome(attempts), "message_id", "left")
+def with_taken(d: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Detections with the action actually carried out; allowed messages have 'allow'."""
+    acted = d.join(latest_delete_outcome(attempts), "message_id", "left")
     taken = (
         F.when(F.col("action") != "delete", F.col("action"))
         .when(~F.col("cfg_delete_enabled"), "delete_skipped")
@@ -132,6 +132,11 @@ def with_action_taken(d: DataFrame, attempts: DataFrame) -> DataFrame:
     return acted.withColumn("action_taken", taken)
 
 
+def with_action_taken(d: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Non-allowed detections with the action actually carried out."""
+    return with_taken(d.where(_not_allowed()), attempts)
+
+
 def action_taken(spark: SparkSession, base_dir: str) -> DataFrame:
     """The action actually carried out for each non-allowed detection."""
     ctx = Inputs(spark, base_dir)
@@ -141,9 +146,12 @@ def action_taken(spark: SparkSession, base_dir: str) -> DataFrame:
 CANDIDATE_BANDS = ["critical", "high", "medium"]
 
 
+def is_candidate() -> Column:
+    return _not_allowed() & F.col("band").isin(CANDIDATE_BANDS) & F.col("guild_id").isNotNull() & ~is_blank(F.col("content"))
+
+
 def candidates_from(acted: DataFrame) -> DataFrame:
-    keep = F.col("band").isin(CANDIDATE_BANDS) & F.col("guild_id").isNotNull() & ~is_blank(F.col("content"))
-    return acted.where(keep).select(
+    return acted.where(is_candidate()).select(
         "message_id", "guild_id", "channel_id", F.lit("pending_candidate").alias("kind"),
         F.col("content").alias("text"), "reason", "action_taken",
     )
@@ -185,9 +193,13 @@ def key_signals(reasons: Column, limit: int = KEY_SIGNAL_LIMIT) -> Column:
     return F.when(reasons.isNull() | (F.size(reasons) == 0), F.lit("none")).otherwise(joined)
 
 
-def alerts_from(acted: DataFrame) -> DataFrame:
+def is_alert() -> Column:
     notify = F.col("action").isin("delete", "review") | ((F.col("action") == "log") & F.col("cfg_notify_log_actions"))
-    a = acted.where(notify & F.col("cfg_mod_review_channel_id").isNotNull())
+    return notify & F.col("cfg_mod_review_channel_id").isNotNull()
+
+
+def alerts_from(acted: DataFrame) -> DataFrame:
+    a = acted.where(is_alert())
     trimmed = strip_ws(F.coalesce(F.col("content"), F.lit("")))
     preview = truncate_with_ellipsis(F.when(trimmed == "", F.lit(EMPTY_PREVIEW)).otherwise(trimmed), ALERT_PREVIEW_LIMIT)
     header = F.format_string("**Scam Bot** %s in <#%s>", action_verb(F.col("action"), F.col("action_taken")),
