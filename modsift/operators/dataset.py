@@ -36,6 +36,12 @@ class MissingColumns(ValueError):
     pass
 
 
+def number_label(number: Column) -> Column:
+    """A label given as a number, as text: '1' or '0' by its whole part, null for all others."""
+    whole = F.when(F.abs(number) < 2, F.floor(F.abs(number)))
+    return F.when(whole == 0, "0").when((whole == 1) & (number > 0), "1")
+
+
 def standardize(raw: DataFrame) -> DataFrame:
     """row_id, text, label (raw), then whichever metadata columns exist, in fixed order."""
     missing = [c for c in REQUIRED_SOURCE if c not in raw.columns]
@@ -43,8 +49,8 @@ def standardize(raw: DataFrame) -> DataFrame:
         raise MissingColumns(f"labelled data lacks required columns: {missing}")
     meta = [c for c in METADATA_COLUMNS if c in raw.columns]
     label = F.col("lable")
-    if isinstance(raw.schema["lable"].dataType, NumericType):  # 1.0 means the same as 1
-        label = F.when(label == 1, "1").when(label == 0, "0").otherwise(label.cast("string"))
+    if isinstance(raw.schema["lable"].dataType, NumericType):
+        label = number_label(label)
     return raw.select("row_id", F.col("msg_content").alias("text"), label.alias("label"), *meta)
 
 

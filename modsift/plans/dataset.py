@@ -12,6 +12,8 @@ from modsift.operators import dataset as ds
 from modsift.operators import feedback as fb
 from modsift.operators import features as ft
 from modsift.plans.context import Inputs
+from modsift.sources.files import load_labelled_files
+from modsift.sources.tables import table_path
 
 STANDARD_COLUMNS = ["row_id", "text", "label", *ds.METADATA_COLUMNS]
 
@@ -25,6 +27,16 @@ def load_labelled_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     return ds.standardize(_labelled(spark, base_dir))
 
 
+def import_labelled_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load a folder of published CSV files, write them as the labelled table of ``out_dir``, and return its rows with binary labels.
+
+    The dataset jobs read the table when they are given ``out_dir``.
+    """
+    load_labelled_files(spark, folder).write.mode("overwrite").parquet(table_path(out_dir, "labelled_messages"))
+    written = _labelled(spark, out_dir)
+    return ds.standardize(written).withColumn("label", ds.label_to_binary(F.col("label")))
+
+
 def label_to_binary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upstream label spellings mapped to 0/1 (null when unmapped)."""
     return _labelled(spark, base_dir).select("row_id", ds.label_to_binary(F.col("lable")).alias("binary_label"))

@@ -8,14 +8,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from modsift.functions.text import decimal_number
+from modsift.operators.dataset import REQUIRED_SOURCE, MissingColumns, number_label
+from modsift.operators.ordered import global_rank
+from modsift.sources.stored import stored
 from modsift.sources.tables import SCHEMAS
 
-# Cell texts that CSV exports use for a missing value (matched after trimming, case-blind).
-MISSING_MARKERS = ["", "na", "n/a", "nan", "null", "none", "<na>", "#n/a", "-nan", "-na", "#na", "nil"]
+# Cells that stand for a missing value in exported files, exactly as written.
+MISSING_MARKERS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+                   "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+MOST_COLUMNS = 100
 
 
 def load_splits(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet") -> DataFrame:
@@ -32,34 +38,71 @@ def load_splits(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet"
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.csv`` file of a folder (header row, quoted multi-line cells), tagged ``_source_file``.
+class CsvFolder:
+    """All records of the CSV files under a folder, whose columns are matched by the names in each file's first record.
 
-    Each file is read by its own header, and columns are united by name.
-
-    Cells whose trimmed, lower-cased text is a missing-value marker become
-    null.  Raises ``FileNotFoundError`` when the folder has no CSV file.
+    ``records`` has ``file``, ``position`` (from 0, over all files in the order
+    of their paths), and ``cells`` and ``names`` side by side.  However many
+    files and headers there are, they are read in one plan.  Cells keep their
+    line breaks, quotes and blanks; markers of missing values are null.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path").collect()
-    if not files:
-        raise FileNotFoundError(f"no CSV files under {folder}")
-
-    def cleaned(path: str) -> DataFrame:
-        df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-        present = [F.when(~F.lower(F.trim(c)).isin(MISSING_MARKERS), F.col(c)).alias(c) for c in df.columns]
-        return df.select(*present, F.lit(path.rpartition("/")[2]).alias("_source_file"))
-
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [cleaned(f["path"]) for f in sorted(files)])
-
-
-def labelled_rows(loaded: DataFrame, tag: str) -> DataFrame:
-    """Loaded files in the layout of the labelled corpus: ``tag`` becomes ``source_split``, rows get a ``row_id``.
 
-    Ids follow the files in the order of their tags and the rows in each, as
-    long as the files stay the same.
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        cells = [f"c{k}" for k in range(MOST_COLUMNS)]
+        raw = spark.read.schema(", ".join(f"{c} string" for c in cells)).option("multiLine", True).option("escape", '"') \
+            .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True).csv(folder)
+        # A file with line breaks in its cells is read by one task, in order.
+        raw = stored(raw.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_at"),
+                                F.array(*cells).alias("cells")))
+        names = F.transform(F.min_by("cells", "_at"), lambda name: F.regexp_replace(name, "^\ufeff", ""))
+        self.headers = stored(raw.groupBy("file").agg(F.min("_at").alias("_first"), names.alias("names")))
+        widest = self.headers.agg(F.max(F.element_at("names", -1))).first()[0]
+        if self.headers.isEmpty():
+            raise FileNotFoundError(f"no CSV records under {folder}")
+        if widest is not None:
+            raise ValueError(f"files may have up to {MOST_COLUMNS - 1} columns")
+        rows = raw.join(self.headers, "file").where(F.col("_at") > F.col("_first"))
+        ranked = global_rank(rows, [F.col("file"), F.col("_at")], "position")
+        self.records = ranked.select("file", (F.col("position") - 1).alias("position"), "cells", "names")
+
+    def has(self, column: str) -> bool:
+        """Whether any file has the column."""
+        return not self.headers.where(F.array_contains("names", column)).isEmpty()
+
+    def cell(self, column: str) -> Column:
+        """A record's value of the column; null in files without it."""
+        value = F.get("cells", (F.array_position("names", column) - 1).cast("int"))
+        return F.when(~value.isin(MISSING_MARKERS), value)
+
+
+def load_labelled_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files of a published corpus in the layout of the labelled corpus; ``row_id`` is a record's position.
+
+    No record is dropped or merged.  A file whose labels are all numbers has a
+    number column: only their whole part counts, 1 or 0.  Fails if there is no
+    file, or no file has the text or the label column.
     """
-    known = [c for c in SCHEMAS["labelled_messages"].names if c in loaded.columns]
-    return loaded.select(F.monotonically_increasing_id().alias("row_id"), F.col(tag).alias("source_split"), *known)
+    files = CsvFolder(spark, folder)
+    missing = [c for c in REQUIRED_SOURCE if c != "row_id" and not files.has(c)]
+    if missing:
+        raise MissingColumns(f"labelled files lack required columns: {missing}")
+    types = {f.name: f.dataType for f in SCHEMAS["labelled_messages"].fields}
+    rows = stored(files.records.select("file", F.col("position").alias("row_id"), *[
+        files.cell(c).alias(c) for c in types if c not in ("row_id", "source_split")]))
+    number = decimal_number(F.col("lable"))
+    numeric = stored(rows.groupBy("file").agg(F.bool_and(F.col("lable").isNull() | number.isNotNull()).alias("_numbers")))
+
+    def typed(name: str) -> Column:
+        value = F.col(name)
+        if name == "lable":
+            return F.when(F.col("_numbers"), number_label(number)).otherwise(value)
+        if isinstance(types[name], T.IntegerType):
+            return decimal_number(value).try_cast("int")
+        return value.try_cast(types[name])
+
+    return rows.join(numeric, "file").select(
+        "row_id", F.regexp_extract("file", r"([^/]*)\.csv$", 1).alias("source_split"),
+        *[typed(c).alias(c) for c in types if c not in ("row_id", "source_split")])
 
 
 TEMPLATE_LIST = T.ArrayType(T.StructType([T.StructField("category", T.StringType()),

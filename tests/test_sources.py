@@ -6,7 +6,9 @@ import os
 import pandas as pd
 import pytest
 
-from modsift.sources.files import load_csv_folder, load_splits, load_templates_json
+from modsift.operators.dataset import MissingColumns
+from modsift.plans.dataset import clean_dataset, import_labelled_files
+from modsift.sources.files import load_labelled_files, load_splits, load_templates_json
 
 
 def test_load_splits_unions_by_name(spark, tmp_path):
@@ -22,19 +24,28 @@ def test_load_splits_unions_by_name(spark, tmp_path):
         load_splits(spark, {})
 
 
-def test_load_csv_folder(spark, tmp_path):
-    # Made-up export rows: a quoted multi-line text and missing-value markers.
-    (tmp_path / "part1.csv").write_text('lable,msg_content\nscam,"line one\nline two"\nNA,hello\n')
-    (tmp_path / "part2.csv").write_text("msg_content,lable\nNone, ham \n  null ,not scam\n")
-    (tmp_path / "notes.txt").write_text("ignored")
-    df = load_csv_folder(spark, str(tmp_path))
-    rows = {(r["_source_file"], r["lable"], r["msg_content"]) for r in df.collect()}
-    assert rows == {("part1.csv", None, "hello"), ("part1.csv", "scam", "line one\nline two"),
-                    ("part2.csv", " ham ", None), ("part2.csv", "not scam", None)}
-    empty = tmp_path / "empty"
+def test_import_labelled_files(spark, tmp_path):
+    # Made-up export files: columns in different orders, quoted cells, missing-value markers, labels as text and as numbers.
+    files = tmp_path / "files"
+    os.makedirs(files / "more")
+    (files / "b.csv").write_text('lable,msg_content,num_roles\nscam,"line one\nline ""two"", three",2\nNA,hello,\n1.0,  null ,x\n')
+    (files / "a.csv").write_text("msg_content,extra,lable\nNone,1,1.9\nhi,2,0.7\nhi,2,\nna,3,2\nyo,,-1.0\n")
+    (files / "more" / "c.csv").write_text("has_link,msg_content\ntrue,last\n")
+    (files / "notes.txt").write_text("ignored")
+    rows = import_labelled_files(spark, str(files), str(tmp_path / "out")).orderBy("row_id").collect()
+    assert [(r["row_id"], r["text"], r["label"], r["num_roles"], r["has_link"]) for r in rows] == [
+        (0, None, 1, None, None), (1, "hi", 0, None, None), (2, "hi", None, None, None), (3, "na", None, None, None),
+        (4, "yo", None, None, None), (5, 'line one\nline "two", three', 1, 2, None), (6, "hello", None, None, None),
+        (7, "  null ", None, None, None), (8, "last", None, None, True)]
+    assert clean_dataset(spark, str(tmp_path / "out")).count() == 2
+    empty, partial = tmp_path / "empty", tmp_path / "partial"
     os.makedirs(empty)
+    os.makedirs(partial)
+    (partial / "a.csv").write_text("msg_content\nhi\n")
     with pytest.raises(FileNotFoundError):
-        load_csv_folder(spark, str(empty))
+        load_labelled_files(spark, str(empty))
+    with pytest.raises(MissingColumns):
+        load_labelled_files(spark, str(partial))
 
 
 def test_load_templates_both_forms(spark, tmp_path):
