@@ -1,7 +1,9 @@
 """Pack tokenised documents into fixed-length sequences by cutting-stock column generation.
 
-Documents longer than a sequence are cut into full sequences and a rest.  The
-lengths of all pieces, rounded up to classes, form a histogram of fixed size.
+Documents longer than a sequence are cut into full sequences and a rest.  Short
+documents and rests are laid end to end and cut into bundles of one length, so
+that rounding costs them nothing.  The lengths of all bundles and longer pieces,
+rounded up to classes, form a histogram of fixed size.
 A linear program over patterns (how many pieces of each class share a sequence)
 covers it with the fewest sequences; a knapsack over the program's prices finds
 the next pattern that helps.  Whole multiples of the patterns are used as they
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +29,8 @@ from modsift.sources.stored import stored
 SEQUENCE = 4096
 CLASS_TOKENS = 16
 SLICE_BYTES = 8 << 20  # text tokenised at once
-PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+BUNDLES = 8  # so many bundles fill a sequence; longer pieces stand alone
+PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, bundle bigint, place bigint, bundle_length bigint"
 PLACES = "class int, first bigint, stop bigint, per int, first_sequence bigint"
 
 
@@ -104,22 +108,55 @@ def cutting_stock(demand: np.ndarray, gap: float = 4e-3, most_columns: int = 5_0
     return used + [(pattern, 1) for _, pattern in open_]
 
 
+class _Bundles:
+    """Lays pieces end to end into bundles of ``size`` tokens; longer pieces are bundles of their own."""
+
+    def __init__(self, size: int, number: int) -> None:
+        self.size, self.number, self.filled, self.open = size, number, 0, []
+        self.done: list[tuple] = []
+
+    def add(self, doc: int | None, start: int, ids: np.ndarray, doc_tokens: int) -> None:
+        if len(ids) >= self.size:
+            self.done.append((doc, start, len(ids), zlib.crc32(ids), doc_tokens, self.number, 0, len(ids)))
+            self.number += 1
+            return
+        while len(ids):
+            part, ids = ids[:self.size - self.filled], ids[self.size - self.filled:]
+            self.open.append((doc, start, len(part), zlib.crc32(part), doc_tokens, self.filled))
+            start, self.filled = start + len(part), self.filled + len(part)
+            if self.filled == self.size:
+                self.close()
+
+    def close(self) -> None:
+        self.done += [(*row, self.number, place, self.filled) for *row, place in self.open]
+        self.number, self.filled, self.open = self.number + 1, 0, []
+
+    def rows(self) -> pa.RecordBatch:
+        """The pieces of all bundles since the last time."""
+        columns, self.done = list(zip(*self.done)) or [()] * 8, []
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [c.split()[0] for c in PIECES.split(", ")])
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence: int = SEQUENCE,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per piece of at most ``sequence`` ids; each document ends with ``end_id`` (a null text has only that)."""
+    """One row per piece of at most ``sequence`` ids; each document ends with ``end_id`` (a null text has only that).
+
+    ``bundle`` tells which pieces stay together, ``place`` where in it a piece begins, ``bundle_length`` its tokens.
+    """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bundles = _Bundles(sequence // BUNDLES, TaskContext.get().partitionId() << 40)
         for batch in batches:
             sizes = np.cumsum(batch["bytes"].to_numpy(zero_copy_only=False)) // SLICE_BYTES
             for k in np.unique(sizes):
                 a, b = np.searchsorted(sizes, [k, k + 1])
                 ids, bounds = word_ids(tokenizer).encode(batch["text"].slice(a, b - a))
-                rows = []
                 for doc, i, j in zip(batch["doc_id"].slice(a, b - a).to_pylist(), bounds[:-1], bounds[1:]):
                     own = np.append(ids[i:j], np.uint32(end_id)).astype("<u4")
-                    rows += [(doc, s, len(p := own[s:s + sequence]), zlib.crc32(p), len(own))
-                             for s in range(0, len(own), sequence)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                    for s in range(0, len(own), sequence):
+                        bundles.add(doc, s, own[s:s + sequence], len(own))
+                yield bundles.rows()
+        bundles.close()
+        yield bundles.rows()
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text"),
@@ -129,11 +166,12 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence: int
 def pack(pieces: DataFrame, sequence: int = SEQUENCE, class_tokens: int = CLASS_TOKENS) -> DataFrame:
     """``pieces`` plus ``sequence_id`` and ``offset``; the offsets of a sequence are gapless from 0.
 
-    ``pieces`` has a ``length`` of 1 to ``sequence`` tokens.  The driver sees
-    only the counts of the length classes.  No pieces give no rows.
+    ``pieces`` comes from ``tokenised_pieces``.  The driver sees only the
+    counts of the length classes.  No pieces give no rows.
     """
-    rows = stored(pieces.withColumn("_piece", F.monotonically_increasing_id())
-                  .withColumn("class", F.ceil(F.col("length") / class_tokens).cast("int")))
+    pieces = stored(pieces)
+    rows = stored(pieces.where("place = 0").select("bundle", "bundle_length").withColumn(
+        "class", F.ceil(F.col("bundle_length") / class_tokens).cast("int")))
     demand = np.zeros(-(-sequence // class_tokens), int)
     for kind, count in rows.groupBy("class").count().collect():
         demand[kind - 1] = count
@@ -146,9 +184,11 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE, class_tokens: int = CLASS_
         next_sequence += times
     # At most a few rows for each length class and pattern, however many pieces there are.
     table = F.broadcast(pieces.sparkSession.createDataFrame(places, PLACES))
-    ranked = numbered(rows, "class", "_piece", "_rank")
-    placed = ranked.join(table, "class").where((F.col("_rank") >= F.col("first")) & (F.col("_rank") < F.col("stop")))
+    ranked = numbered(rows, "class", "bundle", "_rank")
+    placed = ranked.join(table, "class").where((F.col("_rank") >= F.col("first")) & (F.col("_rank") < F.col("stop"))) \
+        .withColumn("sequence_id", F.col("first_sequence") + F.floor((F.col("_rank") - F.col("first")) / F.col("per")))
     before = Window.partitionBy("sequence_id").orderBy(F.desc("class"), "_rank").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("sequence_id", F.col("first_sequence") + F.floor((F.col("_rank") - F.col("first")) / F.col("per"))) \
-        .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("bigint")) \
-        .select(*pieces.columns, "sequence_id", "offset")
+    begins = placed.select("bundle", "sequence_id", F.coalesce(F.sum("bundle_length").over(before), F.lit(0)).alias("_begins"))
+    return pieces.join(begins, "bundle").select(
+        *[c for c in pieces.columns if c not in ("bundle", "place", "bundle_length")], "sequence_id",
+        (F.col("_begins") + F.col("place")).cast("bigint").alias("offset"))

@@ -161,6 +161,17 @@ def test_packed_tokens(docs):
         assert [o for o, _ in sorted(spots)] == [0, *ends[:-1]] and ends[-1] <= 512
 
 
+@pytest.mark.parametrize("tokens", [5, 17, 33])
+def test_short_documents_leave_little_padding(spark, tokens):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), tokens - 1).alias("text"))
+    rows = packing.pack(packing.tokenised_pieces(docs, path, 2))
+    length, sequences, shortest = rows.agg(F.sum("length"), F.count_distinct("sequence_id"), F.min("doc_tokens")).first()
+    assert shortest >= tokens and length == 6000 * shortest
+    # A last, partly filled bundle for each of 8 tasks and a last sequence come on top.
+    assert sequences <= 1.02 * length / 4096 + 2
+
+
 # Personal data below is made up for the test; the card number has a right check digit.
 PRIVATE = ["Mail Jo.Do@corp.example or +1 (212) 555-0143 now", "card 4111 1111 1111 1111, ip 192.0.2.77!",
            "Mrs Ada Byron met Mr Byron. Byron left", "again jo.do@corp.example", "order 1234567812345678 of 2024-05-06"]
