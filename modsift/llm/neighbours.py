@@ -3,7 +3,9 @@
 Each tree gives every vector a long hash string: the signs of its products with
 random directions.  A tree is the sorted array of these strings.  A query goes
 down to the entries with the longest common prefix in every tree, then all
-trees go up together, one bit at a time, until enough candidates are found.
+trees go up together, one bit at a time, until enough candidates are found.  Vectors
+of different lengths have forests of their own: angles tell little about products
+where lengths differ much.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from modsift.sources.stored import stored
 
 BITS = 32  # length of the hash strings
+SMALL_GROUP = 256
 RESULT = "query_id bigint, vec_id bigint, score double"
 
 
@@ -62,6 +65,29 @@ class PrefixForest:
             yield hits
 
 
+def similar_lengths(vectors: np.ndarray) -> list[np.ndarray]:
+    """Rows of ``vectors`` in groups whose lengths differ by a tenth at most, but for small groups, which take in the next."""
+    length = np.sqrt((vectors ** 2).sum(1))
+    order = np.argsort(-length, kind="stable")
+    groups, start = [], 0
+    while start < len(order):
+        stop = int(np.searchsorted(-length[order], -0.9 * length[order[start]], "right"))
+        stop = max(stop, start + SMALL_GROUP)
+        groups.append(np.sort(order[start:stop]))
+        start = stop
+    return groups
+
+
+def shares(sizes: np.ndarray, lengths: np.ndarray, share: float) -> np.ndarray:
+    """The share of each group to look at: ``share`` on the whole, and in proportion to the squared length, up to all."""
+    low, high = 0.0, 1 / (lengths ** 2).min()
+    for _ in range(60):
+        middle = (low + high) / 2
+        looked_at = np.minimum(1, middle * lengths ** 2)
+        low, high = (low, middle) if looked_at @ sizes > share * sizes.sum() else (middle, high)
+    return np.minimum(1, high * lengths ** 2)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 64, share: float = 0.5,
             block_rows: int = 8192, seed: int = 5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest found for each query: query_id, rank (from 1), vec_id and score, the exact inner product.
@@ -95,8 +121,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 64
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if those.num_rows and these.num_rows:
             (query_ids, asked_for), (ids, rows) = matrix(those), matrix(these.sort_by("id"))
-            forest = PrefixForest(rows, trees, seed)
-            for own, query, hits in zip(query_ids, asked_for, forest.candidates(asked_for, max(k + 1, int(share * len(ids))))):
+            parts = similar_lengths(rows)
+            forests = [PrefixForest(rows[part], trees, seed) for part in parts]
+            sizes, lengths = (np.array(x) for x in zip(*[(len(p), np.sqrt((rows[p] ** 2).sum(1).mean())) for p in parts]))
+            searches = [f.candidates(asked_for, max(k + 1, int(s * n)))
+                        for f, s, n in zip(forests, shares(sizes, lengths, share), sizes)]
+            for own, query, *hits in zip(query_ids, asked_for, *searches):
+                hits = np.sort(np.concatenate([part[h] for part, h in zip(parts, hits)]))
                 hits = hits[ids[hits] != own]
                 scores = rows[hits] @ query
                 best = np.argsort(-scores, kind="stable")[:k]
