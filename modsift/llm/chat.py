@@ -61,10 +61,19 @@ def format_conversations(messages: DataFrame, branches: int | None = None) -> Da
     text and score.  Branches of a tree are ranked by their mean score, then by
     leaf; the best ``branches`` are kept (all by default).  ``loss_spans`` lists
     (start, length) in code points of the assistant's texts inside
-    ``formatted``, without any control string.  Null roles and texts are empty.
+    ``formatted``, without any control string.  Null roles and texts are empty;
+    nodes without a tree make up one tree.
     """
+    # A struct equals another with the same null in it, so joins keep nodes without a tree.
+    messages = messages.withColumn("tree", F.struct("tree"))
     paths = root_paths(messages.select("tree", "node", "parent"))
-    said = messages.select("tree", "node", F.coalesce("score", F.lit(0.0)).alias("score"),
+    if branches is not None:
+        best = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
+        mean = paths.join(messages.select("tree", "node", "score"), ["tree", "node"]).groupBy("tree", "leaf").agg(
+            F.avg(F.coalesce("score", F.lit(0.0))).alias("score"))
+        chosen = mean.withColumn("_nth", F.row_number().over(best)).where(F.col("_nth") <= branches)
+        paths = paths.join(chosen, ["tree", "leaf"], "left_semi")
+    said = messages.select("tree", "node",
                            F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT)).alias("_head"),
                            escaped(F.col("text")).alias("_text"), (F.col("role") == LOSS_ROLE).alias("_loss"))
     rows = paths.join(said, ["tree", "node"])
@@ -74,12 +83,9 @@ def format_conversations(messages: DataFrame, branches: int | None = None) -> Da
     span = F.when(F.col("_loss"), F.struct(F.col("_start").alias("start"), F.length("_text").alias("length")))
     turn = F.struct((-F.col("up")).alias("at"), F.concat("_head", "_text", F.lit(END)).alias("said"))
     out = rows.groupBy("tree", "leaf").agg(
-        F.avg("score").alias("score"), F.count("*").alias("n_turns"),
+        F.count("*").alias("n_turns"),
         F.array_sort(F.collect_list(turn)).alias("_turns"), F.array_sort(F.collect_list(span)).alias("loss_spans"))
-    if branches is not None:
-        best = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
-        out = out.withColumn("_nth", F.row_number().over(best)).where(F.col("_nth") <= branches).drop("_nth")
-    return out.select("tree", "leaf", "n_turns", F.array_join("_turns.said", "").alias("formatted"), "loss_spans")
+    return out.select("tree.tree", "leaf", "n_turns", F.array_join("_turns.said", "").alias("formatted"), "loss_spans")
 
 
 def parsed_turns(formatted: Column | str) -> Column:

@@ -1,6 +1,8 @@
 """Vectors, conversations and URLs against plain expected values, on small made-up rows."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from modsift.llm import chat, neighbours, url_rules
 
@@ -24,10 +26,25 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+@pytest.mark.parametrize("kind", ["lengths", "clusters"])
+def test_neighbours_recall_on_uneven_vectors(spark, kind):
+    rng = np.random.default_rng(2)
+    data = rng.standard_normal((3000, 48))
+    if kind == "lengths":
+        data *= np.exp(rng.normal(0, 0.5, (3000, 1)))
+        data[0] *= 5
+    else:
+        data = 3 * rng.standard_normal((12, 48))[rng.integers(0, 12, 3000)] + data
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id int, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20).groupBy("query_id").agg(F.collect_set("vec_id").alias("near"))
+    hits = [len(set(r["near"]) & set([k for k in np.argsort(-(data @ data[r["query_id"]])) if k != r["query_id"]][:20])) for r in found.collect()]
+    assert len(hits) == 150 and sum(hits) >= 0.9 * 20 * 150
+
+
 # A reply tree made up for the test, with texts that hold the format's own control strings.
 TREE = [(1, 1, None, "user", "a <|end|> b", 0.0), (1, 2, 1, "assistant", r"<\|turn|> <", 1.0),
         (1, 3, 1, "assistant", "worse", 0.1), (1, 4, 2, "user", None, 1.0), (1, 5, 4, "assistant", "|>", 1.0),
-        (2, 1, None, None, "alone", None), (3, 1, 2, "user", "circle", 0.0), (3, 2, 1, "user", "circle", 0.0)]
+        (2, 1, None, None, "alone", None), (None, 1, None, "user", "no tree", 0.0), (3, 1, 2, "user", "circle", 0.0), (3, 2, 1, "user", "circle", 0.0)]
 
 
 def test_reply_trees(spark):
@@ -39,7 +56,7 @@ def test_reply_trees(spark):
     assert got == {
         (1, 5): ([first, ("assistant", r"<\|turn|> <"), ("user", ""), ("assistant", "|>")], [r"<\|turn|> <", "|>"]),
         (1, 3): ([first, ("assistant", "worse")], ["worse"]),
-        (2, 1): ([("", "alone")], []),
+        (2, 1): ([("", "alone")], []), (None, 1): ([("user", "no tree")], []),
     }
     best = chat.format_conversations(nodes, branches=1).where("tree = 1").collect()
     assert [r["leaf"] for r in best] == [5]
