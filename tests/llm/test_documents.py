@@ -128,6 +128,24 @@ def test_mix_with_very_long_documents(spark):
     assert len(target) == 6 and all(abs(taken[s] - target[s]) <= 5 for s in target)
 
 
+def test_documents_are_taken_as_often_as_their_chances_say(spark):
+    # Made up: four lengths in one source, of which half the words are wanted.
+    docs = spark.createDataFrame([(k, "w " * (4, 16, 64, 256)[k % 4], "s") for k in range(800)], "doc_id bigint, text string, source string")
+    taken, chances = Counter(), {}
+    for seed in range(6):
+        rows = mixing.mix_sources(docs, [1.0], share=0.5, seed=seed).groupBy("size").agg(
+            F.sum("copies").alias("n"), F.min("chance").alias("low"), F.max("chance").alias("high"), F.first("target").alias("target")).collect()
+        assert abs(sum(r["n"] * r["size"] for r in rows) - rows[0]["target"]) <= 0.01 * rows[0]["target"]
+        for r in rows:
+            assert r["low"] == r["high"]
+            taken[r["size"]] += r["n"]
+            chances[r["size"]] = r["low"]
+    assert sum(200 * n * p for n, p in chances.items()) == pytest.approx(0.5 * 200 * 340)
+    assert chances[4] > chances[16] > chances[64] > chances[256] > 0.4
+    for size, p in chances.items():
+        assert abs(taken[size] / 1200 - p) < 0.06
+
+
 def test_repeated_words_and_cascade(docs, words):
     text = F.coalesce("text", F.lit(""))
     for r in docs.select("doc_id", quality.n_repeat_words(text).alias("n")).collect():
