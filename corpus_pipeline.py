@@ -22,23 +22,30 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its 5-word shingles."""
-    linked = jaccard.link_similar(docs, shingle=5, percent=80)
-    repeats = stored(linked.where("doc_id != component_id").select("doc_id"))
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that shares four fifths of its 5-word shingles: the first row.
+
+    Rows are told apart by number, so ids may be null or repeated.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    linked = jaccard.link_similar(rows, shingle=5, percent=80, id_col="_row")
+    repeats = stored(linked.where("doc_id != component_id").select(F.col("doc_id").alias("_row")))
+    return rows.join(repeats, "_row", "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, personal data and secrets replaced by surrogates."""
+    """All documents, personal data and secrets replaced by surrogates, and ``n_chars`` counted anew where there is one."""
     hidden = surrogates.replace_personal_data(docs, queries.surrogate_key(), count_col="_replaced")
-    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        hidden = hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return hidden.select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them: not at all, once or twice."""
-    mixed = mixing.mix_sources(docs, queries.SOURCE_WEIGHTS, share=1.5, most=2.0)
-    copies = mixed.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    """Documents as often as the mix of sources takes them: not at all, once or twice.  Repeated rows are drawn one by one."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    mixed = mixing.mix_sources(rows.withColumnRenamed("_row", "_place"), queries.SOURCE_WEIGHTS, share=1.5, most=2.0, keep=["_place"])
+    copies = mixed.where("copies > 0").select(F.col("_place").alias("_row"), F.col("copies").alias("_copies"))
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
