@@ -79,6 +79,14 @@ def test_wb_ngrams_match_python(spark):
         assert ngram_ids(t) == Counter({xxhash.xxh64_intdigest(g): c for g, c in grams(t).items()})
 
 
+def test_ngrams_are_counted_where_their_text_lies(spark):
+    texts = ["giving away my laptop", "a bb ccc dddd eeeee a", "x", "", None, "\U0001F600a b"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, normalized string")
+    counts = sim.row_ngram_counts(df, "id")
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, sim.ngram_counts(df, "id").collect()))
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_closed_form_equals_refit(spark, frames):
     temps, msgs = frames
     rows = {r["message_id"]: r for r in sim.best_template(msgs, sim.TemplateIndex(temps)).collect()}
@@ -97,6 +105,13 @@ def test_closed_form_equals_refit(spark, frames):
         assert r["matched_category"] == TEMPLATES[idx][1]
 
 
+def test_row_scores_equal_joins(spark, frames):
+    temps, msgs = frames
+    in_row, joined = (sim.best_template(msgs, sim.TemplateIndex(temps, most)) for most in (len(TEMPLATES), 1))
+    assert "Exchange" not in in_row._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, in_row.collect())) == sorted(tuple(r[c] for c in in_row.columns) for r in joined.collect())
+
+
 def test_no_templates_gives_zero(spark, frames):
     _, msgs = frames
     empty = table(spark, "scam_templates", [])
