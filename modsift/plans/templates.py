@@ -18,13 +18,11 @@ def template_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 def char_wb_ngrams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word-bounded character 3..5-grams with counts of every normalised message and template."""
     ctx = Inputs(spark, base_dir)
-    msgs = ctx.normalized_messages().select(F.lit("message").alias("source"), F.col("message_id").alias("doc_id"),
-                                            "normalized")
-    temps = sim.template_catalog(ctx.tables.scam_templates).select(
-        F.lit("template").alias("source"), F.col("template_idx").cast("bigint").alias("doc_id"), "normalized")
-    docs = msgs.unionByName(temps).select(F.struct("source", "doc_id").alias("doc"), "normalized")
-    counts = sim.ngram_counts(docs, "doc")
-    return counts.select("doc.source", "doc.doc_id", "ngram", "count")
+    temps = sim.template_catalog(ctx.tables.scam_templates).withColumn("template_idx", F.col("template_idx").cast("bigint"))
+    counts = [("message", "message_id", sim.row_ngram_counts(ctx.normalized_messages(), "message_id")),
+              ("template", "template_idx", sim.ngram_counts(temps, "template_idx"))]
+    msgs, known = (c.select(F.lit(source).alias("source"), F.col(key).alias("doc_id"), "ngram", "count") for source, key, c in counts)
+    return msgs.unionByName(known)
 
 
 def template_match(spark: SparkSession, base_dir: str) -> DataFrame:
