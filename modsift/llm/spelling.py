@@ -97,7 +97,8 @@ def near_words(words: DataFrame) -> DataFrame:
     asked = marks.where("pivot").withColumn("_longer", F.explode(F.array(*map(F.lit, (-1, 0, 1))))) \
         .select("word", _equal_parts(F.col("length") + F.col("_longer")).alias("key"))
     held = marks.select(F.col("word").alias("near"), _equal_parts(F.col("length")).alias("key"))
-    pairs = asked.join(held, "key").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+    # Either side has many times the rows of the stored table, by whose size Spark would think it small enough to broadcast.
+    pairs = asked.join(held.hint("merge"), "key").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
     turned = F.struct(F.col("near").alias("word"), F.col("word").alias("near"))
     return pairs.select(F.inline(F.array(F.struct("word", "near"), turned))).distinct()
 
@@ -111,9 +112,9 @@ def spelling_groups(words: DataFrame, ratio: int = 5) -> DataFrame:
     need four letters or more and must be distinct; an empty table gives none.
     """
     words = stored(words.select("word", "n"))
-    near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("_n")), "near")
+    near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("_n")).hint("merge"), "near")
     forms = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("_n")).alias("minus_n"), "near")).alias("_best"))
-    out = words.join(forms, "word", "left").withColumn("form_n", -F.col("_best.minus_n"))
+    out = words.join(forms.hint("merge"), "word", "left").withColumn("form_n", -F.col("_best.minus_n"))
     kept = F.col("form_n") >= ratio * F.col("n")
     out = stored(out.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"),
                             F.when(kept, F.col("_best.near")).alias("form"), F.when(kept, F.col("form_n")).alias("form_n")))
@@ -121,7 +122,7 @@ def spelling_groups(words: DataFrame, ratio: int = 5) -> DataFrame:
     links = stored(out.where("form IS NOT NULL").select("word", F.col("form").alias("root")))
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("_next"))
-        moved = stored(links.join(further, "root", "left").select("word", F.coalesce("_next", "root").alias("root"), "_next"))
+        moved = stored(links.join(further.hint("merge"), "root", "left").select("word", F.coalesce("_next", "root").alias("root"), "_next"))
         links = moved.select("word", "root")
         if moved.where("_next IS NOT NULL").isEmpty():
-            return out.join(links, "word", "left").withColumn("root", F.coalesce("root", "word"))
+            return out.join(links.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))

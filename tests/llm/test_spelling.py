@@ -55,6 +55,13 @@ def test_near_words_forms_and_roots(spark):
     assert len(got) == len(n) and sum(root(w) != form[w] for w in n if form[w]) > 5
 
 
+def test_no_vocabulary_is_broadcast(spark):
+    table = spark.createDataFrame([(w, 9) for w in words(50)], "word string, n bigint")
+    for result in (spelling.near_words(table), spelling.spelling_groups(table)):
+        result.collect()
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_counted_words(spark):
     docs = documents(spark)
     expected = Counter()
