@@ -90,3 +90,11 @@ def test_names_where_keeps_order_and_empty(spark):
     df = spark.createDataFrame([(True, False, True), (False, False, False)], "a boolean, b boolean, c boolean")
     got = [r[0] for r in df.select(T.names_where([(F.col("a"), "a"), (F.col("b"), "b"), (F.col("c"), "c")])).collect()]
     assert got == [["a", "c"], []]
+
+
+def test_normalize_text_odd_characters(spark):
+    # Made-up texts: every kind of character that parts or joins words.
+    cases = {"Mac-Book": "macbook", "mac –\x1cbook's": "macbooks", "a\x00b": "a b", "it’s `ok′": "its ok", "“Hi”″ @HERE!": "hi @here",
+             "a_bé éc": "a b c", "x@everyone.": "x @everyone", "@hereby": "@hereby", "--'--": "", "5%~{6}\x7f7": "5% 6 7"}
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    assert {r["t"]: r["n"] for r in df.select("t", T.normalize_text(F.col("t")).alias("n")).collect()} == cases
