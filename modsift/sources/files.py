@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from modsift.functions.text import decimal_number
 from modsift.operators.dataset import REQUIRED_SOURCE, MissingColumns, number_label
-from modsift.operators.ordered import global_rank
+from modsift.operators.ordered import running_total
 from modsift.sources.stored import stored
 from modsift.sources.tables import SCHEMAS
 
@@ -54,16 +54,20 @@ class CsvFolder:
         # A file with line breaks in its cells is read by one task, in order.
         raw = stored(raw.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_at"),
                                 F.array(*cells).alias("cells")))
-        names = F.transform(F.min_by("cells", "_at"), lambda name: F.regexp_replace(name, "^\ufeff", ""))
-        self.headers = stored(raw.groupBy("file").agg(F.min("_at").alias("_first"), names.alias("names")))
+        names = F.transform("cells", lambda name: F.regexp_replace(name, "^\ufeff", ""))
+        firsts = stored(raw.groupBy("file").agg(F.min("_at").alias("_at"), (F.count("*") - 1).alias("_records")))
+        firsts = running_total(firsts, [F.col("file")], F.col("_records"), "_end")
+        self.headers = stored(raw.join(firsts, ["file", "_at"]).select(
+            "file", F.col("_at").alias("_first"), (F.col("_end") - F.col("_records")).alias("_before"), names.alias("names")))
         widest = self.headers.agg(F.max(F.element_at("names", -1))).first()[0]
         if self.headers.isEmpty():
             raise FileNotFoundError(f"no CSV records under {folder}")
         if widest is not None:
             raise ValueError(f"files may have up to {MOST_COLUMNS - 1} columns")
-        rows = raw.join(self.headers, "file").where(F.col("_at") > F.col("_first"))
-        ranked = global_rank(rows, [F.col("file"), F.col("_at")], "position")
-        self.records = ranked.select("file", (F.col("position") - 1).alias("position"), "cells", "names")
+        # The records of a file have consecutive numbers, so none is sorted or moved to be counted.
+        position = F.col("_before") + F.col("_at") - F.col("_first") - 1
+        self.records = raw.join(self.headers, "file").where(F.col("_at") > F.col("_first")).select(
+            "file", position.alias("position"), "cells", "names")
 
     def has(self, column: str) -> bool:
         """Whether any file has the column."""

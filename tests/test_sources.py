@@ -8,7 +8,7 @@ import pytest
 
 from modsift.operators.dataset import MissingColumns
 from modsift.plans.dataset import clean_dataset, import_labelled_files
-from modsift.sources.files import load_labelled_files, load_splits, load_templates_json
+from modsift.sources.files import CsvFolder, load_labelled_files, load_splits, load_templates_json
 
 
 def test_load_splits_unions_by_name(spark, tmp_path):
@@ -57,3 +57,13 @@ def test_load_templates_both_forms(spark, tmp_path):
     b = [tuple(r) for r in load_templates_json(spark, str(tmp_path / "map.json")).orderBy("template_idx").collect()]
     assert a == [(0, "giveaway", "Free laptop"), (1, "crypto", "Claim tokens")]
     assert b == [(0, "giveaway", "Free laptop"), (1, "giveaway", "Free phone"), (2, "crypto", "Claim tokens")]
+
+
+def test_csv_records_are_numbered_where_they_lie(spark, tmp_path):
+    # Made-up files of different lengths.
+    for k, size in enumerate([3, 1, 4]):
+        (tmp_path / f"{k}.csv").write_text("lable,msg_content\n" + "".join(f"ham,text {k} {i}\n" for i in range(size)))
+    records = CsvFolder(spark, str(tmp_path)).records
+    assert "Window" not in records._jdf.queryExecution().executedPlan().toString()
+    assert [r["cells"][1] for r in records.orderBy("position").collect()] == [f"text {k} {i}" for k, n in enumerate([3, 1, 4]) for i in range(n)]
+    assert [r["position"] for r in records.orderBy("position").collect()] == list(range(8))
