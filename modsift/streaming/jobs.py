stream_detect_messages: join each batch's delete attempts once

Symptom: Each batch read the delete attempts twice, joined flagged messages to them twice and to the batch itself once more, kept columns nobody used, and then compared all detections with each other although a single batch holds no message twice.
Evidence: Over 1,307,830 messages (0.10 GB) a run read 3,148,898 rows in all, shuffled 442 MB and took 1270 CPU seconds per GB; disk was projected to 4.19 times the input at 30 GB.
Fix: Candidates and alerts are made from one kept result of that join, which already has the message's time; only the columns they need are kept, and detections are compared only where there are several batches.
Effect: at 1 GB of input CPU 2043 -> 1732 s, shuffle 4.30 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 29.50 -> 8.08 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 10174 -> 8137 s, shuffle 27.16 -> 20.07 GB, spill 4.19 -> 0.00 GB, read 96.37 -> 41.19 GB, longest task 69 -> 53 s, peak JVM execution memory of a task 1208 -> 369 MB; with hot keys, at 1 GB of input CPU 2078 -> 1780 s, shuffle 4.28 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 29.52 -> 8.26 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -30,7 +30,7 @@ from modsift.operators.lexicon import Lexicon
 from modsift.operators.reports import report_decisions
 from modsift.plans.context import MESSAGE_COLUMNS, Inputs
 from modsift.plans.detection import alerts_from, candidates_from, report_alerts_from, with_action_taken
-from modsift.plans.jobs import log_rows
+from modsift.plans.jobs import FOLLOW_UP_COLUMNS, log_rows
 from modsift.session import checkpoint_root
 from modsift.sources.stored import stored, temporary_tables
 from modsift.sources.tables import SCHEMAS
@@ -97,20 +97,29 @@ def _upsert_buckets(rows: DataFrame, path: str) -> None:
 
 def detection_handler(spark: SparkSession, paths: StreamPaths, members: DataFrame, config: DataFrame,
                       defaults: DefaultConfig, lexicon: Lexicon, attempts: DataFrame | None):
+    kept = {*det.DETECTION_COLUMNS, *FOLLOW_UP_COLUMNS, "cfg_delete_enabled"}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         msgs = batch.select(*MESSAGE_COLUMNS).dropDuplicates(["message_id"])
-        d = det.detect(msgs, members, config, defaults, lexicon).persist()
+        d = det.detect(msgs, members, config, defaults, lexicon)
+        d = d.select(*[c for c in d.columns if c in kept]).persist()
         try:
             d.select(*det.DETECTION_COLUMNS).write.mode("overwrite").parquet(f"{paths.detections}/batch={batch_id}")
             if attempts is not None:
-                acted = with_action_taken(d, attempts)
-                candidates = candidates_from(acted).join(d.select("message_id", "created_at"), "message_id")
-                log_rows(candidates, "message_id", "created_at").write.mode("overwrite").parquet(
-                    f"{paths.candidates}/batch={batch_id}")
-                alerts_from(acted).write.mode("overwrite").parquet(f"{paths.alerts}/batch={batch_id}")
+                follow_up(with_action_taken(d, attempts).select(*FOLLOW_UP_COLUMNS), batch_id)
         finally:
             d.unpersist()
 
+    def follow_up(acted: DataFrame, batch_id: int) -> None:
+        """Write the candidates and alerts of the messages that aren't allowed."""
+        acted = acted.persist()
+        try:
+            candidates = candidates_from(acted.where("message_id IS NOT NULL"), "created_at")
+            log_rows(candidates, "message_id", "created_at").write.mode("overwrite").parquet(f"{paths.candidates}/batch={batch_id}")
+            alerts_from(acted).write.mode("overwrite").parquet(f"{paths.alerts}/batch={batch_id}")
+        finally:
+            acted.unpersist()
+
     return handle
 
 
@@ -124,19 +133,30 @@ def run_detection_stream(spark: SparkSession, messages: Source, base_dir: str, p
                 until_done)
 
 
+def _one_per_message(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all batches, one per message.
+
+    The detection job gives a message one row in each batch, so rows are only compared where there are several batches.
+    """
+    rows = spark.read.parquet(path).drop("batch")
+    batches = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*")
+    found = batches.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(batches)
+    return rows if len(found) == 1 else rows.dropDuplicates(["message_id"])
+
+
 def read_detections(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Accumulated detections, one row per message (replayed or repeated deliveries collapse)."""
-    return spark.read.parquet(paths.detections).drop("batch").dropDuplicates(["message_id"])
+    return _one_per_message(spark, paths.detections)
 
 
 def read_candidates(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Pending candidates as events of the feedback log, one per message even when a delivery was repeated."""
-    return spark.read.parquet(paths.candidates).drop("batch").dropDuplicates(["message_id"])
+    return _one_per_message(spark, paths.candidates)
 
 
 def read_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Alerts emitted by the stream, one per message even when a delivery was repeated."""
-    return spark.read.parquet(paths.alerts).drop("batch").dropDuplicates(["message_id"])
+    return _one_per_message(spark, paths.alerts)
 
 
 # Report intake --------------------------------------------------------------

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from modsift.operators import feedback as fb
+from modsift.operators.config import DefaultConfig, fold_guild_commands
+from modsift.operators.lexicon import Lexicon
 from modsift.plans import config as config_plan
 from modsift.plans import detection, ingest
 from modsift.plans import feedback as feedback_plan
@@ -19,7 +21,7 @@ from modsift.sources.tables import SCHEMAS, read_table
 from modsift.sources import stored as stored_tables
 from modsift.streaming import jobs
 from tests.compare import spark_rows
-from tests.helpers import message, table
+from tests.helpers import T0, message, table
 from tests.test_feedback import random_events
 
 
@@ -65,6 +67,42 @@ def test_detection_stream_restart(spark, base):
     assert candidates.count() == detection.pending_candidates(spark, base).count() == fb.fold_records(candidates).count()
 
 
+def test_detection_batch_joins_delete_attempts_once(spark, tmp_path):
+    """Made-up messages: a scam that was delivered twice, a scam without an id and a harmless message."""
+    scam = "free macbook giveaway, dm me, whatsapp"
+    batch = table(spark, "chat_messages", [message(1, scam), message(1, scam), message(2, "lunch?"), message(3, scam, message_id=None)])
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    attempt = table(spark, "delete_attempts", [dict(message_id=1, attempted_at=T0, outcome="failed")])
+    attempts = spark.createDataFrame(attempt.rdd.map(seen), attempt.schema)
+    phrases = [("high_value_item", "macbook"), ("giveaway_language", "giveaway"), ("free_offer", "free"), ("dm_request", "dm me")]
+    lexicon = Lexicon.from_table(table(spark, "phrase_lexicon", [
+        dict(phrase_id=k, category=c, phrase=p) for k, (c, p) in enumerate(phrases)]))
+    defaults = DefaultConfig.from_settings(spark, table(spark, "bot_settings", [
+        dict(setting_key="MOD_REVIEW_CHANNEL_ID", setting_value="99")]))
+    config = fold_guild_commands(table(spark, "guild_commands", []), defaults)
+    paths = jobs.StreamPaths(str(tmp_path))
+    handle = jobs.detection_handler(spark, paths, table(spark, "guild_members", []), config, defaults, lexicon, attempts)
+    handle(batch, 0)
+    assert read.value == 1
+    assert {r["message_id"]: r["action"] for r in spark.read.parquet(paths.detections).collect()} == {
+        None: "delete", 1: "delete", 2: "allow"}
+    candidates = spark.read.parquet(paths.candidates).collect()
+    assert [(r["message_id"], r["seq"], r["event_ts"], r["text"]) for r in candidates] == [(1, 1, T0, scam)]
+    assert {r["message_id"]: r["action_taken"] for r in spark.read.parquet(paths.alerts).collect()} == {None: "deleted", 1: "delete_failed"}
+    # Messages are compared when there is a second batch, not before.
+    readers = (jobs.read_detections, jobs.read_candidates, jobs.read_alerts)
+    before = [read(spark, paths) for read in readers]
+    assert not any("Exchange" in rows._jdf.queryExecution().executedPlan().toString() for rows in before)
+    before = [_multiset(rows, rows.columns) for rows in before]
+    handle(batch, 1)
+    assert [_multiset(rows, rows.columns) for rows in (read(spark, paths) for read in readers)] == before
+
+
 def test_report_stream_events_and_alerts(spark, base, tmp_path):
     paths = jobs.StreamPaths(str(tmp_path))
     jobs.run_report_stream(spark, jobs.Source(base, "report_stream.parquet"), base, paths)
