char_wb_ngrams: count n-grams by number instead of as Python strings

Symptom: Counting the n-grams of messages took far more processor time than reading, normalising and writing them needs.
Evidence: Over 1,307,830 messages (119 million rows out) a run took 1460 CPU seconds per GB, 422 of them in Python, which went through every n-gram of every message as a string of its own.
Fix: The n-grams of a word are cut once for all texts that a task holds at a time, and Arrow and NumPy count them by their numbers; texts are still counted where they lie, as many at a time as before.
Effect: at 1 GB of input CPU 1896 -> 1589 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 148 -> 129 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 11124 -> 7433 s, shuffle 3.91 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 188 -> 140 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1921 -> 1668 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 152 -> 147 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -33,6 +33,7 @@ from operator import mul
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,17 +98,29 @@ def text_ngrams(normalized: str | None) -> Counter:
     return Counter(chain.from_iterable(map(word_ngrams, filter(None, (normalized or "").split(" ")))))
 
 
+def batch_ngram_counts(ids: pa.Array, texts: pa.Array, names: list[str]) -> pa.RecordBatch:
+    """(id, ngram, count) of some texts.
+
+    N-grams are cut once for each distinct word and counted by their numbers.
+    """
+    words = pc.split_pattern(texts, " ")
+    word = words.flatten().dictionary_encode()
+    cut = pa.array([word_ngrams(w) if w else () for w in word.dictionary.to_pylist()], pa.list_(pa.string()))
+    ngram = cut.flatten().dictionary_encode()
+    found = pa.ListArray.from_arrays(cut.offsets, ngram.indices).take(word.indices)  # of each word in each text
+    text = pc.list_parent_indices(words).take(pc.list_parent_indices(found))
+    size = max(len(ngram.dictionary), 1)
+    pairs, counts = np.unique(text.to_numpy() * size + found.flatten().to_numpy(), return_counts=True)
+    text, number = np.divmod(pairs, size)
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(text)), ngram.dictionary.take(pa.array(number)), pa.array(counts)], names=names)
+
+
 def row_ngram_counts(docs: DataFrame, id_col: str, text_col: str = "normalized") -> DataFrame:
     """As ``ngram_counts`` for distinct ids: each row is counted where it lies, so no n-gram is shuffled or kept."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                ids, texts = batch.slice(start, TEXTS_AT_ONCE).columns
-                counts = list(map(text_ngrams, texts.to_pylist()))
-                row = np.repeat(np.arange(len(counts)), [len(c) for c in counts])
-                yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(row)), pa.array(list(chain.from_iterable(counts)), pa.string()),
-                    pa.array(list(chain.from_iterable(c.values() for c in counts)), pa.int64())], names=[id_col, "ngram", "count"])
+                yield batch_ngram_counts(*batch.slice(start, TEXTS_AT_ONCE).columns, [id_col, "ngram", "count"])
 
     rows = docs.select(id_col, text_col)
     return rows.mapInArrow(counted, f"{id_col} {rows.schema[id_col].dataType.simpleString()}, ngram string, count bigint")

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -87,6 +88,19 @@ def test_ngrams_are_counted_where_their_text_lies(spark):
     assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
 
 
+def test_word_repeated_in_many_texts_is_cut_once(monkeypatch):
+    cut, word_ngrams = [], sim.word_ngrams
+    monkeypatch.setattr(sim, "word_ngrams", lambda word: cut.append(word) or word_ngrams(word))
+    texts = ["left out", "free camera", "free  free", None, "", "a free camera", "free camera"]
+    ids = pa.array([9, 1, 2, 3, 4, None, 1])  # also without an id, or with another text's
+    got = sim.batch_ngram_counts(ids.slice(1), pa.array(texts).slice(1), ["id", "ngram", "count"])
+    assert sorted(cut) == ["a", "camera", "free"]
+    want = Counter((i, g, c) for i, t in zip(ids.to_pylist()[1:], texts[1:], strict=True) for g, c in grams(t or "").items())
+    assert Counter(tuple(r.values()) for r in got.to_pylist()) == want
+    nothing = sim.batch_ngram_counts(pa.array([1, 2]), pa.array(["", None], pa.string()), ["id", "ngram", "count"])
+    assert nothing.num_rows == 0 and nothing.schema == got.schema
+
+
 def test_closed_form_equals_refit(spark, frames):
     temps, msgs = frames
     rows = {r["message_id"]: r for r in sim.best_template(msgs, sim.TemplateIndex(temps)).collect()}
